@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from docmart.entities import EVENTS, RECOMMENDATIONS, REVIEWS, SESSIONS, TICKETS
 from docmart.jobs.common import open_warehouse, read_table
 from docmart.operators import reports
-from docmart.operators.marts import user_activity
+from docmart.operators.marts import USER_ACTIVITY_MART_SQL, user_activity
 from docmart.plans import marts as mart_plans
 from docmart.plans.load import MART_LAYER, STORE_LAYER
 from docmart.plans.warehouse import PART_COL
@@ -143,3 +143,102 @@ def write_sessions_by_year(spark: SparkSession, folder: str) -> DataFrame:
         F.min("start_time").alias("min_start"),
         F.max("start_time").alias("max_start"),
     )
+
+
+# Reference SQL (DuckDB) for the reports above, over views named after the input tables.
+
+# The ten users with most sessions.
+TOP_USERS_SQL = """
+SELECT user_id, total_sessions, avg_session_duration_minutes
+FROM (""" + USER_ACTIVITY_MART_SQL + """)
+ORDER BY total_sessions DESC, user_id ASC NULLS LAST
+LIMIT 10
+"""
+
+# Tickets per status and their share of all tickets.
+TICKET_STATUS_SHARE_SQL = """
+SELECT status, CAST(count(ticket_id) AS BIGINT) AS total_tickets,
+       count(ticket_id) / sum(count(ticket_id)) OVER () AS share
+FROM ticket_store GROUP BY status
+"""
+
+# Mean resolution hours per issue type, one column per chart status.
+RESOLUTION_BY_ISSUE_SQL = "SELECT issue_type, " + ", ".join(
+    f"sum(CASE WHEN status = '{s}' THEN date_diff('microsecond', created_at, updated_at) END)::DOUBLE"
+    f" / count(CASE WHEN status = '{s}' THEN date_diff('microsecond', created_at, updated_at) END)"
+    f" / 3600000000.0::DOUBLE AS {s}"
+    for s in reports.CHART_STATUSES
+) + " FROM ticket_store GROUP BY issue_type"
+
+# Rows of the stored tables and of the marts built from them.
+TABLE_ROW_COUNTS_SQL = """
+SELECT 'ods' AS layer, 'user_sessions' AS table_name, count(*)::BIGINT AS row_count FROM session_store
+UNION ALL SELECT 'ods', 'event_logs', count(*) FROM event_store
+UNION ALL SELECT 'ods', 'support_tickets', count(*) FROM ticket_store
+UNION ALL SELECT 'ods', 'user_recommendations', count(*) FROM recommendation_store
+UNION ALL SELECT 'ods', 'moderation_queue', count(*) FROM review_store
+UNION ALL SELECT 'dm', 'user_activity_mart', count(*) FROM (SELECT DISTINCT user_id FROM session_store)
+UNION ALL SELECT 'dm', 'support_efficiency_mart', count(*) FROM (SELECT DISTINCT issue_type, status FROM ticket_store)
+"""
+
+# Length of each stored session in seconds, minutes and hours.
+SESSION_DURATIONS_SQL = """
+SELECT session_id, s AS duration_seconds, s / 60.0 AS duration_minutes, s / 3600.0 AS duration_hours
+FROM (SELECT session_id, date_diff('microsecond', start_time, end_time)::DOUBLE / 1000000.0 AS s FROM session_store)
+"""
+
+# Hours from creation to last update of each stored ticket.
+TICKET_RESOLUTION_DURATIONS_SQL = """
+SELECT ticket_id, status, issue_type,
+       date_diff('microsecond', created_at, updated_at)::DOUBLE / 3600000000.0 AS resolution_hours
+FROM ticket_store
+"""
+
+# Events per calendar date and raw event type.
+EVENTS_PER_TYPE_PER_DAY_SQL = """
+SELECT CAST("timestamp" AS DATE) AS event_date, event_type, count(*)::BIGINT AS events
+FROM event_store GROUP BY 1, 2
+"""
+
+# Reviews, mean rating and flag counts per moderation status.
+MODERATION_STATUS_SUMMARY_SQL = """
+SELECT moderation_status, count(*)::BIGINT AS reviews, avg(rating) AS avg_rating,
+       count(*) FILTER (WHERE len(flags) > 0)::BIGINT AS flagged,
+       count(*) FILTER (WHERE list_contains(flags, 'spam'))::BIGINT AS spam_flagged
+FROM review_store GROUP BY moderation_status
+"""
+
+# Users and mentions per recommended product.
+RECOMMENDED_PRODUCT_REACH_SQL = """
+SELECT product_id, count(DISTINCT user_id)::BIGINT AS users, count(*)::BIGINT AS mentions
+FROM (SELECT user_id, unnest(recommended_products) AS product_id FROM recommendation_store)
+WHERE product_id IS NOT NULL GROUP BY product_id
+"""
+
+# One profile row per user of any stored table.
+USER_PROFILE_SUMMARY_SQL = """
+SELECT user_id, sum(s)::BIGINT AS sessions, sum(t)::BIGINT AS tickets, sum(r)::BIGINT AS reviews,
+       max(rec)::INTEGER AS recommended, max(seen) AS last_seen
+FROM (
+  SELECT user_id, 1 s, 0 t, 0 r, NULL::INTEGER rec, start_time seen FROM session_store
+  UNION ALL SELECT user_id, 0, 1, 0, NULL, created_at FROM ticket_store
+  UNION ALL SELECT user_id, 0, 0, 1, NULL, submitted_at FROM review_store
+  UNION ALL SELECT user_id, 0, 0, 0, len(recommended_products), NULL FROM recommendation_store
+) WHERE user_id IS NOT NULL GROUP BY user_id
+"""
+
+# Rows, distinct sessions and start range per calendar year of start_time.
+SESSIONS_BY_YEAR_SQL = """
+SELECT year(start_time)::INTEGER AS part_year, count(*)::BIGINT AS rows, count(DISTINCT session_id)::BIGINT AS sessions,
+       min(start_time) AS min_start, max(start_time) AS max_start
+FROM session_store GROUP BY 1
+"""
+
+# Mart sizes after rebuilding both marts.
+BUILD_MARTS_SQL = """
+SELECT 'user_activity_mart' AS mart_name, (SELECT count(*) FROM (SELECT DISTINCT user_id FROM session_store))::BIGINT AS mart_rows,
+       (SELECT count(*) FROM session_store)::BIGINT AS source_rows, (SELECT count(session_id) FROM session_store)::BIGINT AS counted
+UNION ALL
+SELECT 'support_efficiency_mart', (SELECT count(*) FROM (SELECT DISTINCT issue_type, status FROM ticket_store)),
+       (SELECT count(*) FROM ticket_store), (SELECT count(ticket_id) FROM ticket_store)
+"""

@@ -6,7 +6,12 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from docmart.entities import SESSIONS, TICKETS
-from docmart.operators.marts import support_efficiency, user_activity
+from docmart.operators.marts import (
+    SUPPORT_EFFICIENCY_MART_SQL,
+    USER_ACTIVITY_MART_SQL,
+    support_efficiency,
+    user_activity,
+)
 from docmart.plans.load import MART_LAYER, STORE_LAYER
 from docmart.plans.warehouse import TableDef, Warehouse
 from docmart.types import struct_of
