@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docmart.entities import ALL_ENTITIES, EVENTS, RECOMMENDATIONS, REVIEWS, SESSIONS, TICKETS, EntitySpec
-from docmart.jobs.common import open_warehouse
+from docmart.jobs.common import open_warehouse, read_table
 from docmart.plans import marts as mart_plans
 from docmart.plans.load import (
     LANDING_LAYER,
@@ -17,6 +17,8 @@ from docmart.plans.load import (
     replay_runs,
     replicate_all as replicate_all_plan,
 )
+from docmart.session import run_dir
+from docmart.sources.landing import append_documents as append, read_documents
 from docmart.types import struct_of
 
 
@@ -211,3 +213,10 @@ SELECT session_id,
        coalesce(actions, []::VARCHAR[])
 FROM latest
 """
+
+
+def append_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Append every session inbox document to an empty JSON-lines landing folder and read it back."""
+    landing = f"{run_dir(spark, 'append-documents')}/landing/{SESSIONS.inbox}"
+    append(read_table(spark, folder, SESSIONS.inbox), landing)
+    return read_documents(spark, landing, SESSIONS.inbox_schema())
