@@ -93,7 +93,7 @@ def replay_session_runs(spark: SparkSession, folder: str) -> DataFrame:
 
 def load_sessions_then_user_mart(spark: SparkSession, folder: str) -> DataFrame:
     """Load the session inbox, then rebuild the user activity mart over the loaded table."""
-    wh, run = open_warehouse(spark, folder, "sessions-then-mart")
+    wh, run = open_warehouse(spark, folder, "sessions-then-mart", view_layers=(MART_LAYER,))
     load_entity(wh, SESSIONS, wh.read(LANDING_LAYER, SESSIONS.inbox), f"{run}/staging")
     mart_plans.build_user_activity_mart(wh)
     return wh.read(MART_LAYER, mart_plans.USER_ACTIVITY_MART.name)
@@ -101,7 +101,7 @@ def load_sessions_then_user_mart(spark: SparkSession, folder: str) -> DataFrame:
 
 def load_tickets_then_support_mart(spark: SparkSession, folder: str) -> DataFrame:
     """Load the ticket inbox, then rebuild the support efficiency mart over the loaded table."""
-    wh, run = open_warehouse(spark, folder, "tickets-then-mart")
+    wh, run = open_warehouse(spark, folder, "tickets-then-mart", view_layers=(MART_LAYER,))
     load_entity(wh, TICKETS, wh.read(LANDING_LAYER, TICKETS.inbox), f"{run}/staging")
     mart_plans.build_support_efficiency_mart(wh)
     return wh.read(MART_LAYER, mart_plans.SUPPORT_EFFICIENCY_MART.name)
@@ -126,7 +126,7 @@ def init_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     Tables start from the stored tables of the folder; running it again keeps their rows.
     The description is read back from the session catalog.
     """
-    wh, _ = open_warehouse(spark, folder, "init-warehouse", with_inboxes=False)
+    wh, _ = open_warehouse(spark, folder, "init-warehouse", with_inboxes=False, view_layers=None)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{MART_LAYER}` LOCATION '{wh.root}/{MART_LAYER}'")
     rows = []
     for s in ALL_ENTITIES:

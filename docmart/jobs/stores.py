@@ -24,21 +24,21 @@ def _tickets(spark, folder):
 
 def build_user_activity_mart(spark: SparkSession, folder: str) -> DataFrame:
     """Rebuild the user activity mart over all stored sessions and publish it atomically."""
-    wh, _ = open_warehouse(spark, folder, "user-activity-mart", with_inboxes=False)
+    wh, _ = open_warehouse(spark, folder, "user-activity-mart", with_inboxes=False, view_layers=(MART_LAYER,))
     mart_plans.build_user_activity_mart(wh)
     return wh.read(MART_LAYER, mart_plans.USER_ACTIVITY_MART.name)
 
 
 def build_support_efficiency_mart(spark: SparkSession, folder: str) -> DataFrame:
     """Rebuild the support efficiency mart over all stored tickets and publish it atomically."""
-    wh, _ = open_warehouse(spark, folder, "support-efficiency-mart", with_inboxes=False)
+    wh, _ = open_warehouse(spark, folder, "support-efficiency-mart", with_inboxes=False, view_layers=(MART_LAYER,))
     mart_plans.build_support_efficiency_mart(wh)
     return wh.read(MART_LAYER, mart_plans.SUPPORT_EFFICIENCY_MART.name)
 
 
 def build_marts(spark: SparkSession, folder: str) -> DataFrame:
     """Rebuild both marts in order and report mart rows, source rows and the counted total."""
-    wh, _ = open_warehouse(spark, folder, "build-marts", with_inboxes=False)
+    wh, _ = open_warehouse(spark, folder, "build-marts", with_inboxes=False, view_layers=(MART_LAYER,))
     rows = mart_plans.build_marts(wh)
     return spark.createDataFrame(
         [(r["mart_name"], r["mart_rows"], r["source_rows"], r["counted"]) for r in rows],

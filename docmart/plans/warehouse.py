@@ -42,10 +42,15 @@ class TableDef:
 class Warehouse:
     """Versioned Parquet tables under one root folder, grouped in layers."""
 
-    def __init__(self, spark: SparkSession, root: str, register_views: bool = True):
+    def __init__(self, spark: SparkSession, root: str, view_layers: tuple[str, ...] | None = None):
+        """view_layers names the layers exposed as catalog views (None: all of them).
+
+        Registering a view reads the version's Parquet footers, so jobs that only read tables
+        through this object can skip it.
+        """
         self.spark = spark
         self.root = root.rstrip("/")
-        self.register_views = register_views
+        self.view_layers = view_layers
         self.tables: dict[tuple[str, str], TableDef] = {}
         jvm = spark._jvm
         self._jvm = jvm
@@ -59,11 +64,14 @@ class Warehouse:
     def define(self, table: TableDef) -> TableDef:
         """Declare a table; an existing table keeps its versions and rows."""
         self.tables[(table.layer, table.name)] = table
-        if self.register_views:
+        if self._has_view(table):
             self._ensure_layer(table.layer)
             self._register(table)
         return table
 
+    def _has_view(self, table: TableDef) -> bool:
+        return self.view_layers is None or table.layer in self.view_layers
+
     def _ensure_layer(self, layer: str) -> None:
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{layer}` LOCATION '{self.root}/{layer}'")
 
@@ -143,7 +151,7 @@ class Warehouse:
             out.write.partitionBy(PART_COL).parquet(target)
         else:
             out.write.parquet(target)
-        if self.register_views:
+        if self._has_view(t):
             self._register(t)
         return target
 
