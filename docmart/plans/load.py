@@ -146,11 +146,16 @@ def outcomes_frame(spark: SparkSession, outcomes: list[LoadOutcome]) -> DataFram
 
 
 def replay_runs(spec: EntitySpec, store: DataFrame, inbox: DataFrame) -> tuple[DataFrame, DataFrame]:
+    table, rejected, _ = replay_runs_with_changes(spec, store, inbox)
+    return table, rejected
+
+
+def replay_runs_with_changes(spec: EntitySpec, store: DataFrame, inbox: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     """The table after applying every load run of the inbox in ascending batch_id, in one pass.
 
     Equivalent to loading run after run: per key, the first arrival of the highest accepted run
     that contains it replaces the stored row; a run with any refused row is skipped whole.
-    Returns (table, rejected runs with their bad row counts). Runs are validated with one
+    Returns (table, rejected runs with their bad row counts, incoming rows). Runs are validated with one
     grouped aggregation, and winners are picked with a partial group limit, so neither a heavy
     key nor a large run is gathered in one task.
     """
@@ -162,4 +167,4 @@ def replay_runs(spec: EntitySpec, store: DataFrame, inbox: DataFrame) -> tuple[D
     accepted = per_run.join(rejected.select("batch_id"), "batch_id", "left_anti")
     latest = first_per_key(accepted.withColumn("_order", -F.col("batch_id").cast("bigint")), spec.key, "_order")
     rows = clean_up(spec, latest)
-    return replace_by_key(store, rows, spec.key), rejected
+    return replace_by_key(store, rows, spec.key), rejected, rows

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
@@ -77,3 +79,36 @@ def build_marts(wh: Warehouse) -> list[dict]:
     first = build_user_activity_mart(wh)
     second = build_support_efficiency_mart(wh)
     return [first, second]
+
+
+def _refresh_groups(wh: Warehouse, table: TableDef, source: DataFrame, mart_fn, group_cols: list[str], touched: DataFrame) -> None:
+    """Recompute only the mart rows of the groups in touched and republish the mart.
+
+    Groups compare null-safely, so the NULL group is refreshed like any other. The source is
+    still scanned, but only the touched groups are aggregated; untouched mart rows are copied.
+    """
+    wh.define(table)
+    if wh.current_version(table.layer, table.name) is None:
+        wh.publish(table.layer, table.name, mart_fn(source))
+        return
+    groups = touched.select(*[F.col(c).alias(f"_g_{c}") for c in group_cols]).distinct()
+
+    def same_group(df: DataFrame):
+        return reduce(lambda a, b: a & b, [df[c].eqNullSafe(groups[f"_g_{c}"]) for c in group_cols])
+
+    recomputed = mart_fn(source.join(groups, same_group(source), "left_semi"))
+    current = wh.read(table.layer, table.name)
+    kept = current.join(groups, same_group(current), "left_anti")
+    wh.publish(table.layer, table.name, kept.unionByName(recomputed))
+
+
+def refresh_user_activity_mart(wh: Warehouse, touched_sessions: DataFrame) -> None:
+    """Bring the user activity mart up to date after a load that touched these session rows."""
+    _refresh_groups(wh, USER_ACTIVITY_MART, wh.read(STORE_LAYER, SESSIONS.name), user_activity, ["user_id"], touched_sessions)
+
+
+def refresh_support_efficiency_mart(wh: Warehouse, touched_tickets: DataFrame) -> None:
+    """Bring the support efficiency mart up to date after a load that touched these ticket rows."""
+    _refresh_groups(
+        wh, SUPPORT_EFFICIENCY_MART, wh.read(STORE_LAYER, TICKETS.name), support_efficiency, ["issue_type", "status"], touched_tickets
+    )

@@ -66,3 +66,23 @@ def test_validation_stream_counts(spark, sf001):
         bad = len(r["reasons"]) > 0
         want[r["collection"]] = (d + 1, g + (not bad), b + bad)
     assert got == want
+
+
+def test_stream_user_mart_refreshes_touched_users_only_and_equals_rebuild(spark, odd):
+    from docmart.operators.marts import user_activity
+
+    root = tempfile.mkdtemp(prefix="stream-mart-")
+    wh = Warehouse(spark, f"{root}/wh", view_layers=())
+    wh.define(store_table(SESSIONS, f"{odd}/session_store.parquet"))
+    docs = read_table(spark, odd, SESSIONS.inbox)
+    landing, ckpt = f"{root}/landing", f"{root}/ckpt"
+    from docmart.plans import marts as mart_plans
+
+    def refresh(w, _batch_id, touched):
+        mart_plans.refresh_user_activity_mart(w, touched)
+
+    for first, last in ((1, 5), (6, 20), (21, 36)):
+        land_runs(docs.where(F.col("batch_id").between(first, last)), landing)
+        start_incremental_load(spark, SESSIONS, landing, wh, ckpt, f"{root}/reports", refresh).awaitTermination()
+    got = wh.read("dm", "user_activity_mart")
+    assert same(got, user_activity(wh.read(STORE_LAYER, SESSIONS.name)))
