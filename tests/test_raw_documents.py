@@ -140,3 +140,54 @@ def test_unknown_fields_counted_per_document(spark, sf001):
             expected[(row["collection"], f)] = expected.get((row["collection"], f), 0) + 1
     got = {(r["collection"], r["field_name"]): r["documents"] for r in raw_jobs.unknown_fields_report(spark, sf001).collect()}
     assert got == expected
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_ticket_threads_as_json_text(spark, request, which):
+    from docmart.jobs import inbox
+
+    folder = request.getfixturevalue(which)
+
+    def text(t):
+        if t is None:
+            return None
+        s = t.strftime("%Y-%m-%d %H:%M:%S.%f")
+        return s[:-7] if s.endswith(".000000") else s
+
+    got = {r["seq"]: r["messages_json"] for r in inbox.ticket_messages_json(spark, folder).collect()}
+    for row in spark.read.parquet(f"{folder}/ticket_docs.parquet").collect():
+        if row["messages"] is None:
+            assert got[row["seq"]] is None
+            continue
+        want = [{"sender": m["sender"], "message": m["message"], "timestamp": text(m["timestamp"])} for m in row["messages"]]
+        assert json.loads(got[row["seq"]]) == want
+
+
+def test_raw_load_loads_every_collection_and_drains_it(spark, tmp_path):
+    from docmart.jobs import raw as raw_jobs
+    from docmart.entities import ALL_ENTITIES as ENTITIES
+
+    # Made-up documents and stored tables for the test.
+    folder = str(tmp_path)
+    bodies = [
+        ("UserSessions", '{"session_id": "s1", "user_id": "u1", "start_time": "2025-01-01 10:00:00", "pages_visited": "x"}'),
+        ("UserSessions", '{"session_id": "s1", "user_id": "u2", "start_time": "2025-01-02 10:00:00"}'),
+        ("EventLogs", '{"event_id": "e1", "timestamp": "2025-01-01 10:00:00.25", "details": {"k": [1, 2]}}'),
+        ("SupportTickets", '{"ticket_id": "t1", "created_at": "2025-01-01 10:00:00", "messages": [{"sender": "user", "message": "hi", "timestamp": "2025-01-01 10:00:00"}]}'),
+        ("UserRecommendations", '{"user_id": "u1", "recommended_products": ["p1", "p1"]}'),
+        ("ModerationQueue", '{"review_id": "r1", "submitted_at": "2025-01-01 10:00:00", "rating": "4.5", "flags": null}'),
+    ]
+    rows = [(i, 1, None, c, b) for i, (c, b) in enumerate(bodies)]
+    spark.createDataFrame(rows, "seq bigint, batch_id int, arrived_at timestamp_ntz, collection string, body string").write.parquet(
+        f"{folder}/raw_docs.parquet"
+    )
+    for spec in ENTITIES:
+        spark.createDataFrame([], spec.schema()).write.parquet(f"{folder}/{spec.store}.parquet")
+    report = {r["collection"]: r for r in raw_jobs.replicate_raw_inbox(spark, folder).collect()}
+    assert {c: (r["status"], r["loaded_keys"], r["table_rows"]) for c, r in report.items()} == {
+        "UserSessions": ("loaded", 1, 1),
+        "EventLogs": ("loaded", 1, 1),
+        "SupportTickets": ("loaded", 1, 1),
+        "UserRecommendations": ("loaded", 1, 1),
+        "ModerationQueue": ("loaded", 1, 1),
+    }
