@@ -35,7 +35,8 @@ HOURLY_COUNTS = TableDef(
 
 
 def hour_start(col: str):
-    return F.date_trunc("hour", F.col(col)).cast("timestamp_ntz")
+    """Start of the whole hour holding a time, computed the same way as the count windows."""
+    return F.window(col, "1 hour")["start"].cast("timestamp_ntz")
 
 
 def hour_counts(events: DataFrame) -> DataFrame:
@@ -68,13 +69,13 @@ def apply_events(wh: Warehouse, batch: DataFrame) -> None:
         .distinct()
     )
 
-    def same_window(df):
-        return (df["window_start"] == touched["t_start"]) & df["event_type"].eqNullSafe(touched["t_type"])
+    def same_window(start, event_type):
+        return (start == touched["t_start"]) & event_type.eqNullSafe(touched["t_type"])
 
-    fresh = hour_counts(after)
-    recounted = fresh.join(touched, same_window(fresh), "left_semi")
+    in_touched = after.join(touched, same_window(hour_start("timestamp"), after["event_type"]), "left_semi")
+    recounted = hour_counts(in_touched)
     counts = wh.read(REPORT_LAYER, HOURLY_COUNTS.name)
-    kept = counts.join(touched, same_window(counts), "left_anti")
+    kept = counts.join(touched, same_window(counts["window_start"], counts["event_type"]), "left_anti")
     wh.publish(REPORT_LAYER, HOURLY_COUNTS.name, kept.unionByName(recounted))
 
 
