@@ -72,7 +72,8 @@ def apply_events(wh: Warehouse, batch: DataFrame) -> None:
     def same_window(start, event_type):
         return (start == touched["t_start"]) & event_type.eqNullSafe(touched["t_type"])
 
-    in_touched = after.join(touched, same_window(hour_start("timestamp"), after["event_type"]), "left_semi")
+    hours = after.withColumn("_hour", hour_start("timestamp"))
+    in_touched = hours.join(touched, same_window(hours["_hour"], hours["event_type"]), "left_semi").drop("_hour")
     recounted = hour_counts(in_touched)
     counts = wh.read(REPORT_LAYER, HOURLY_COUNTS.name)
     kept = counts.join(touched, same_window(counts["window_start"], counts["event_type"]), "left_anti")
