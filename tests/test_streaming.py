@@ -86,3 +86,17 @@ def test_stream_user_mart_refreshes_touched_users_only_and_equals_rebuild(spark,
         start_incremental_load(spark, SESSIONS, landing, wh, ckpt, f"{root}/reports", refresh).awaitTermination()
     got = wh.read("dm", "user_activity_mart")
     assert same(got, user_activity(wh.read(STORE_LAYER, SESSIONS.name)))
+
+
+def test_hourly_counts_stay_exact_across_micro_batches(spark, odd):
+    from docmart.streaming.hourly import HOURLY_COUNTS, start_hourly_event_counts
+
+    root = tempfile.mkdtemp(prefix="stream-hourly-")
+    wh = Warehouse(spark, f"{root}/wh", view_layers=())
+    docs = read_table(spark, odd, EVENTS.inbox)
+    landing, ckpt = f"{root}/landing", f"{root}/ckpt"
+    for first, last in ((1, 3), (4, 20), (21, 36)):
+        land_runs(docs.where(F.col("batch_id").between(first, last)), landing)
+        start_hourly_event_counts(spark, landing, wh, ckpt).awaitTermination()
+    valid = docs.where(F.col("event_id").isNotNull() & F.col("timestamp").isNotNull())
+    assert same(wh.read(HOURLY_COUNTS.layer, HOURLY_COUNTS.name), hour_counts(first_per_key(valid, "event_id")))
