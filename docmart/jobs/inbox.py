@@ -102,7 +102,7 @@ def ticket_first_reply_lag(spark: SparkSession, folder: str) -> DataFrame:
     return ops.first_reply_lag(read_table(spark, folder, TICKETS.inbox))
 
 
-# Reference SQL (DuckDB) for the inbox reports, over views named after the input tables.
+# The same results stated in SQL (DuckDB), for the inbox reports, over views named after the input tables.
 
 
 def _union(parts: list[str]) -> str:

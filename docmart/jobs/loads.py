@@ -136,7 +136,7 @@ def init_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     return spark.createDataFrame(rows, INIT_COLUMNS)
 
 
-# Reference SQL (DuckDB) for the loads, over views named after the input tables.
+# The same results stated in SQL (DuckDB), for the loads, over views named after the input tables.
 
 
 def _loaded_table_sql(spec: EntitySpec) -> str:

@@ -145,7 +145,7 @@ def write_sessions_by_year(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) for the reports above, over views named after the input tables.
+# The same results stated in SQL (DuckDB), for the reports above, over views named after the input tables.
 
 # The ten users with most sessions.
 TOP_USERS_SQL = """
