@@ -9,7 +9,8 @@ from docmart.entities import ALL_ENTITIES, SESSIONS, TICKETS
 from docmart.functions import array_or_empty, messages_json
 from docmart.jobs.common import read_table
 from docmart.operators import inbox as ops
-from docmart.operators.checks import duplicate_primary_keys, null_key_rows, time_range_violations
+from docmart.operators.checks import batch_violations, duplicate_primary_keys, null_key_rows, time_range_violations
+from docmart.operators.dedupe import first_per_key
 from docmart.operators.keyed import with_keys, without_keys
 
 # Years accepted by the relational warehouse's year partitions: [2024-01-01, 2027-01-01).
@@ -200,3 +201,26 @@ FROM (
   QUALIFY row_number() OVER (PARTITION BY ticket_id ORDER BY seq) = 1
 )
 """
+
+
+def load_refusals(spark: SparkSession, folder: str) -> DataFrame:
+    """Per typed inbox: the kept rows that would refuse its load, with their reasons."""
+    return _per_inbox(spark, folder, lambda s, df: batch_violations(s, first_per_key(df, s.key)))
+
+
+def _refusals_sql(s) -> str:
+    checks = [(f"{s.key} IS NULL", f"null {s.key}")]
+    if s.time_col:
+        checks.append((f'"{s.time_col}" IS NULL', f"null {s.time_col}"))
+    checks += [(f"length(rtrim({c})) > 50", f"{c} over 50 characters") for c in s.load_checked]
+    cases = ", ".join(f"CASE WHEN {cond} THEN '{reason}' END" for cond, reason in checks)
+    kept = f"SELECT * FROM {s.inbox} QUALIFY row_number() OVER (PARTITION BY {s.key} ORDER BY seq) = 1"
+    return (
+        f"SELECT '{s.inbox}' AS table_name, seq, {s.key} AS key_value,"
+        f" list_filter([{cases}], lambda x: x IS NOT NULL) AS reasons"
+        f" FROM ({kept}) WHERE {' OR '.join(cond for cond, _ in checks)}"
+    )
+
+
+# Kept inbox rows that would refuse a typed load, with their reasons.
+LOAD_REFUSALS_SQL = _union([_refusals_sql(s) for s in ALL_ENTITIES])

@@ -242,3 +242,21 @@ UNION ALL
 SELECT 'support_efficiency_mart', (SELECT count(*) FROM (SELECT DISTINCT issue_type, status FROM ticket_store)),
        (SELECT count(*) FROM ticket_store), (SELECT count(ticket_id) FROM ticket_store)
 """
+
+
+def session_action_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    """Per device, how many stored sessions viewed a product, added to cart and purchased."""
+    return reports.session_action_funnel(_sessions(spark, folder))
+
+
+# Sessions per device reaching each step of the shopping funnel.
+SESSION_ACTION_FUNNEL_SQL = """
+SELECT device, count(*)::BIGINT AS sessions,
+       count(*) FILTER (WHERE list_contains(actions, 'view_product'))::BIGINT AS view_product,
+       count(*) FILTER (WHERE list_contains(actions, 'add_to_cart'))::BIGINT AS add_to_cart,
+       count(*) FILTER (WHERE list_contains(actions, 'purchase'))::BIGINT AS purchase,
+       count(*) FILTER (WHERE list_contains(actions, 'view_product')) / count(*) AS view_product_share,
+       count(*) FILTER (WHERE list_contains(actions, 'add_to_cart')) / count(*) AS add_to_cart_share,
+       count(*) FILTER (WHERE list_contains(actions, 'purchase')) / count(*) AS purchase_share
+FROM session_store GROUP BY device
+"""

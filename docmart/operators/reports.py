@@ -182,3 +182,15 @@ def invalid_ticket_messages(tickets: DataFrame) -> DataFrame:
     return tickets.where(F.col("messages").isNotNull() & ~valid_json_text("messages")).select(
         "ticket_id", F.length("messages").alias("message_length")
     )
+
+
+# Steps of the shopping funnel, in order, as recorded in session actions.
+FUNNEL_STEPS = ("view_product", "add_to_cart", "purchase")
+
+
+def session_action_funnel(sessions: DataFrame) -> DataFrame:
+    """Per raw device value: sessions, sessions reaching each funnel step, and their shares."""
+    counts = [F.count(F.when(F.coalesce(F.array_contains("actions", s), F.lit(False)), 1)).alias(s) for s in FUNNEL_STEPS]
+    per_device = sessions.groupBy("device").agg(F.count(F.lit(1)).alias("sessions"), *counts)
+    shares = [(F.col(s) / F.col("sessions")).alias(f"{s}_share") for s in FUNNEL_STEPS]
+    return per_device.select("device", "sessions", *FUNNEL_STEPS, *shares)

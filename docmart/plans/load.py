@@ -168,3 +168,20 @@ def replay_runs_with_changes(spec: EntitySpec, store: DataFrame, inbox: DataFram
     latest = first_per_key(accepted.withColumn("_order", -F.col("batch_id").cast("bigint")), spec.key, "_order")
     rows = clean_up(spec, latest)
     return replace_by_key(store, rows, spec.key), rejected, rows
+
+
+def replay_runs_by_version(wh: Warehouse, spec: EntitySpec, inbox: DataFrame, stage_dir: str) -> list[LoadOutcome]:
+    """Load the inbox run by run in batch_id order, publishing one table version per run.
+
+    Gives the same final table as replay_runs, with every intermediate state readable as a
+    version, at the price of one table write per run. Only the list of run ids reaches the
+    driver; a refused run is reported and skipped, and later runs still load.
+    """
+    runs = [r["batch_id"] for r in inbox.select("batch_id").distinct().orderBy("batch_id").collect()]
+    outcomes = []
+    for run in runs:
+        batch = inbox.where(F.col("batch_id") == F.lit(run))
+        outcome = load_entity(wh, spec, batch, f"{stage_dir}/run-{run}", drain=False)
+        outcome.table = f"{spec.name}@{run}"
+        outcomes.append(outcome)
+    return outcomes

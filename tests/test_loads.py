@@ -230,3 +230,21 @@ def test_messages_json_keeps_nulls_and_microseconds(spark):
         '{"sender":"support","message":"ok","timestamp":"2025-01-01 00:00:00"}]'
     )
     assert got[1] == "[]" and got[2] is None
+
+
+def test_replay_by_version_equals_single_pass(spark, odd):
+    from docmart.plans.load import replay_runs_by_version
+
+    docs = spark.read.parquet(f"{odd}/session_docs.parquet").where("batch_id <= 6")
+    root = tempfile.mkdtemp(prefix="wh-")
+    wh = Warehouse(spark, root, view_layers=())
+    wh.define(store_table(SESSIONS, f"{odd}/session_store.parquet"))
+    outcomes = replay_runs_by_version(wh, SESSIONS, docs, f"{root}/staging")
+    loaded = [o for o in outcomes if o.status == "loaded"]
+    assert len(wh.versions(STORE_LAYER, SESSIONS.name)) == len(loaded)
+    want, rejected = replay_runs(SESSIONS, spark.read.parquet(f"{odd}/session_store.parquet"), docs)
+    got = wh.read(STORE_LAYER, SESSIONS.name)
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    assert sorted(r["batch_id"] for r in rejected.collect()) == sorted(
+        int(o.table.split("@")[1]) for o in outcomes if o.status == "rejected"
+    )
