@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from docmart.entities import ALL_ENTITIES, EVENTS, RECOMMENDATIONS, REVIEWS, SESSIONS, TICKETS, EntitySpec
 from docmart.jobs.common import open_warehouse, read_table
+from docmart.operators.marts import USER_ACTIVITY_MART_SQL
 from docmart.plans import marts as mart_plans
 from docmart.plans.load import (
     LANDING_LAYER,
@@ -168,7 +169,7 @@ LOADED_REVIEWS_SQL = _loaded_table_sql(REVIEWS)
 
 # The user activity mart over the session table after the load.
 USER_MART_AFTER_LOAD_SQL = (
-    "WITH session_store AS (" + LOADED_SESSIONS_SQL + ")\n" + mart_plans.USER_ACTIVITY_MART_SQL
+    "WITH session_store AS (" + LOADED_SESSIONS_SQL + ")\n" + USER_ACTIVITY_MART_SQL
 )
 
 # The session inbox after loading runs up to 18 and draining what the load read; a refused
