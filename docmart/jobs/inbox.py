@@ -224,3 +224,34 @@ def _refusals_sql(s) -> str:
 
 # Kept inbox rows that would refuse a typed load, with their reasons.
 LOAD_REFUSALS_SQL = _union([_refusals_sql(s) for s in ALL_ENTITIES])
+
+
+def _content(columns) -> str:
+    """A DuckDB struct of the given columns, for comparing whole rows."""
+    return "{" + ", ".join(f"'{c}': \"{c}\"" for c in columns) + "}"
+
+
+# Primary-key values held by more than one inbox row, with their distinct versions.
+PRIMARY_KEY_CLASHES_SQL = _union(
+    [
+        f"SELECT '{s.inbox}' AS table_name, {s.key} AS key_value,"
+        f" {(chr(34) + s.time_col + chr(34)) if s.time_col else 'NULL::TIMESTAMP'} AS key_time,"
+        f" count(*)::BIGINT AS rows, count(DISTINCT {_content(s.column_names)})::BIGINT AS versions"
+        f" FROM {s.inbox} GROUP BY {s.key}{(', ' + chr(34) + s.time_col + chr(34)) if s.time_col else ''} HAVING count(*) > 1"
+        for s in ALL_ENTITIES
+    ]
+)
+
+# Keys, repeated keys, exact re-sends and changed versions per inbox.
+DUPLICATE_VERSIONS_SQL = _union(
+    [
+        f"""SELECT '{s.inbox}' AS table_name, coalesce(sum(rows), 0)::BIGINT AS rows, count(*)::BIGINT AS distinct_keys,
+       count(*) FILTER (WHERE rows > 1)::BIGINT AS repeated_keys,
+       coalesce(sum(rows - contents), 0)::BIGINT AS resent_rows, coalesce(sum(contents - 1), 0)::BIGINT AS changed_rows
+FROM (SELECT k, sum(n) AS rows, count(*) AS contents
+      FROM (SELECT {s.key} AS k, {_content(s.column_names)} AS c, count(*) AS n
+            FROM {s.inbox} WHERE {s.key} IS NOT NULL GROUP BY 1, 2)
+      GROUP BY k)"""
+        for s in ALL_ENTITIES
+    ]
+)
