@@ -64,3 +64,33 @@ def test_recommendations_cover_each_user_once(spark):
     assert sorted(int(r["user_id"][5:]) for r in rows) == list(range(1, 501))
     assert all(1 <= len(r["recommended_products"]) <= 5 for r in rows)
     assert all(1 <= int(p[5:]) <= 500 for r in rows for p in r["recommended_products"])
+
+
+def test_generate_load_and_build_marts_end_to_end(spark, sf001):
+    import tempfile
+
+    from docmart.entities import SESSIONS, TICKETS
+    from docmart.plans import marts as mart_plans
+    from docmart.plans.load import STORE_LAYER, load_entity, store_table
+    from docmart.plans.warehouse import Warehouse
+
+    root = tempfile.mkdtemp(prefix="e2e-")
+    wh = Warehouse(spark, f"{root}/wh", view_layers=("dm",))
+    wh.define(store_table(SESSIONS, f"{sf001}/session_store.parquet"))
+    wh.define(store_table(TICKETS, f"{sf001}/ticket_store.parquet"))
+    sessions = gen.generate_sessions(spark, 2000, 11, AS_OF).withColumn("batch_id", F.lit(1)).withColumn(
+        "arrived_at", F.lit(AS_OF).cast("timestamp_ntz")
+    )
+    tickets = gen.generate_tickets(spark, 500, 11, AS_OF).withColumn("batch_id", F.lit(1)).withColumn(
+        "arrived_at", F.lit(AS_OF).cast("timestamp_ntz")
+    )
+    assert load_entity(wh, SESSIONS, sessions, f"{root}/stage", drain=False).status == "loaded"
+    assert load_entity(wh, TICKETS, tickets, f"{root}/stage", drain=False).status == "loaded"
+    report = {r["mart_name"]: r for r in mart_plans.build_marts(wh)}
+    stored_sessions = spark.read.parquet(f"{sf001}/session_store.parquet").count()
+    stored_tickets = spark.read.parquet(f"{sf001}/ticket_store.parquet").count()
+    assert report["user_activity_mart"]["source_rows"] == stored_sessions + 2000
+    assert report["user_activity_mart"]["counted"] == stored_sessions + 2000
+    assert report["support_efficiency_mart"]["counted"] == stored_tickets + 500
+    assert spark.table("dm.user_activity_mart").count() == report["user_activity_mart"]["mart_rows"]
+    assert wh.read(STORE_LAYER, TICKETS.name).where(F.col("messages").startswith('[{"sender":"user"')).count() == 500
