@@ -44,20 +44,27 @@ class LoadOutcome:
     version: str | None = None
 
 
-def store_table(spec: EntitySpec, baseline: str | None = None) -> TableDef:
-    return TableDef(STORE_LAYER, spec.name, spec.schema(), spec.time_col, baseline)
+def store_table(spec: EntitySpec, baseline: str | None = None, buckets: int = 0) -> TableDef:
+    """The entity's stored table; with buckets > 0 its versions are bucketed by load key."""
+    return TableDef(STORE_LAYER, spec.name, spec.schema(), spec.time_col, baseline, spec.key, buckets)
 
 
 def inbox_table(spec: EntitySpec, baseline: str | None = None) -> TableDef:
     return TableDef(LANDING_LAYER, spec.inbox, spec.inbox_schema(), None, baseline)
 
 
-def open_entities(wh: Warehouse, stores: dict[str, str] | None = None, inboxes: dict[str, str] | None = None, specs=ALL_ENTITIES) -> None:
+def open_entities(
+    wh: Warehouse,
+    stores: dict[str, str] | None = None,
+    inboxes: dict[str, str] | None = None,
+    specs=ALL_ENTITIES,
+    buckets: int = 0,
+) -> None:
     """Declare the store table and landing inbox of each entity, with optional baselines by name."""
     stores = stores or {}
     inboxes = inboxes or {}
     for s in specs:
-        wh.define(store_table(s, stores.get(s.name)))
+        wh.define(store_table(s, stores.get(s.name), buckets))
         wh.define(inbox_table(s, inboxes.get(s.name)))
 
 

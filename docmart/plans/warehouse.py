@@ -12,11 +12,18 @@ the table as left by an earlier system), or is empty with its declared schema. L
 databases of the session catalog and tables are views over the current version, repointed after
 each publish; views defined over them keep working.
 
+A table may also be bucketed by its load key. Its versions are then written with bucketBy and
+registered in the session catalog (re-registered from their folders in a new session), so a
+join or anti-join on the key reads the table already partitioned by key and shuffles only the
+other side. Rows taken over from the previous version stay in their bucket's task, so
+publishing adds no shuffle of the whole table either.
+
 One writer per table is assumed, as with the scheduled jobs this replaces.
 """
 
 from __future__ import annotations
 
+import hashlib
 import re
 from dataclasses import dataclass
 
@@ -37,6 +44,8 @@ class TableDef:
     schema: T.StructType
     time_col: str | None = None  # partition by calendar year of this column
     baseline: str | None = None  # dataset read while the table has no version
+    bucket_key: str | None = None  # bucket versions by this column when buckets > 0
+    buckets: int = 0
 
 
 class Warehouse:
@@ -119,7 +128,9 @@ class Warehouse:
         t = self.tables[(layer, name)]
         cols = [f.name for f in t.schema.fields]
         version = self.current_version(layer, name)
-        if version is not None:
+        if version is not None and t.buckets:
+            df = self.spark.table(self._attach_bucketed(t, version))
+        elif version is not None:
             schema = t.schema
             if t.time_col:
                 schema = T.StructType(t.schema.fields + [T.StructField(PART_COL, T.IntegerType())])
@@ -148,18 +159,49 @@ class Warehouse:
         target = self._next_version_dir(layer, name)
         if t.time_col:
             out = out.withColumn(PART_COL, F.year(t.time_col))
-            out.write.partitionBy(PART_COL).parquet(target)
+        writer = out.write.partitionBy(PART_COL) if t.time_col else out.write
+        if t.buckets:
+            self._ensure_layer(t.layer)
+            writer = writer.bucketBy(t.buckets, t.bucket_key).sortBy(t.bucket_key)
+            writer.option("path", target).saveAsTable(self._version_table(t, target))
         else:
-            out.write.parquet(target)
+            writer.parquet(target)
         if self._has_view(t):
             self._register(t)
         return target
 
+    def _version_table(self, t: TableDef, version: str) -> str:
+        """Catalog name of a bucketed version, unique to the warehouse folder holding it."""
+        folder, number = version.rstrip("/").rsplit("/", 1)
+        tag = hashlib.md5(folder.encode()).hexdigest()[:10]
+        return f"`{t.layer}`.`{t.name}__{tag}_{number}`"
+
+    def _attach_bucketed(self, t: TableDef, version: str) -> str:
+        """The catalog name of a bucketed version, registering it from its folder if needed."""
+        name = self._version_table(t, version)
+        if not self.spark.catalog.tableExists(name.replace("`", "")):
+            self._ensure_layer(t.layer)
+            cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in t.schema.fields)
+            partitioned = ""
+            if t.time_col:
+                cols += f", `{PART_COL}` int"
+                partitioned = f"PARTITIONED BY (`{PART_COL}`)"
+            self.spark.sql(
+                f"CREATE TABLE {name} ({cols}) USING parquet {partitioned} "
+                f"CLUSTERED BY (`{t.bucket_key}`) SORTED BY (`{t.bucket_key}`) INTO {t.buckets} BUCKETS "
+                f"LOCATION '{version}'"
+            )
+            if t.time_col:
+                self.spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
+        return name
+
     def _register(self, t: TableDef) -> None:
         version = self.current_version(t.layer, t.name)
         source = version if version is not None else t.baseline
         cols = ", ".join(f"CAST(`{f.name}` AS {f.dataType.simpleString()}) AS `{f.name}`" for f in t.schema.fields)
-        if source is not None and self._has_data_files(source):
+        if version is not None and t.buckets:
+            body = f"SELECT {cols} FROM {self._attach_bucketed(t, version)}"
+        elif source is not None and self._has_data_files(source):
             body = f"SELECT {cols} FROM parquet.`{source}`"
         else:
             nulls = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in t.schema.fields)

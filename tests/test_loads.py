@@ -248,3 +248,30 @@ def test_replay_by_version_equals_single_pass(spark, odd):
     assert sorted(r["batch_id"] for r in rejected.collect()) == sorted(
         int(o.table.split("@")[1]) for o in outcomes if o.status == "rejected"
     )
+
+
+def test_bucketed_store_loads_the_same_and_skips_the_store_shuffle(spark, sf001):
+    docs = spark.read.parquet(f"{sf001}/session_docs.parquet")
+    tables = []
+    for buckets in (0, 4):
+        root = tempfile.mkdtemp(prefix="wh-")
+        wh = Warehouse(spark, root, view_layers=())
+        wh.define(store_table(SESSIONS, f"{sf001}/session_store.parquet", buckets))
+        load_entity(wh, SESSIONS, docs, f"{root}/staging", drain=False)
+        load_entity(wh, SESSIONS, docs.where("batch_id > 30"), f"{root}/staging2", drain=False)
+        tables.append((wh, wh.read(STORE_LAYER, SESSIONS.name)))
+    (_, plain), (bucketed_wh, bucketed) = tables
+    assert plain.exceptAll(bucketed).count() == 0 and bucketed.exceptAll(plain).count() == 0
+
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = replace_by_key(bucketed, docs.select(*SESSIONS.column_names), "session_id")._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "Bucketed: true" in plan
+    assert plan.count("Exchange hashpartitioning(session_id") == 1
+
+    version = bucketed_wh.current_version(STORE_LAYER, SESSIONS.name)
+    spark.sql(f"DROP TABLE {bucketed_wh._version_table(bucketed_wh.tables[(STORE_LAYER, SESSIONS.name)], version)}")
+    again = bucketed_wh.read(STORE_LAYER, SESSIONS.name)
+    assert again.exceptAll(plain).count() == 0 and plain.exceptAll(again).count() == 0
