@@ -100,3 +100,22 @@ def test_hourly_counts_stay_exact_across_micro_batches(spark, odd):
         start_hourly_event_counts(spark, landing, wh, ckpt).awaitTermination()
     valid = docs.where(F.col("event_id").isNotNull() & F.col("timestamp").isNotNull())
     assert same(wh.read(HOURLY_COUNTS.layer, HOURLY_COUNTS.name), hour_counts(first_per_key(valid, "event_id")))
+
+
+def test_one_run_per_trigger_publishes_one_version_per_run(spark, odd):
+    import time
+
+    root = tempfile.mkdtemp(prefix="stream-per-run-")
+    wh = Warehouse(spark, f"{root}/wh", view_layers=())
+    wh.define(store_table(SESSIONS, f"{odd}/session_store.parquet"))
+    docs = read_table(spark, odd, SESSIONS.inbox).where("batch_id <= 5")
+    landing = f"{root}/landing"
+    for run in range(1, 6):
+        land_runs(docs.where(F.col("batch_id") == run).coalesce(1), landing)
+        time.sleep(0.05)
+    start_incremental_load(
+        spark, SESSIONS, landing, wh, f"{root}/ckpt", f"{root}/reports", max_files_per_trigger=1
+    ).awaitTermination()
+    want, rejected = replay_runs(SESSIONS, read_table(spark, odd, SESSIONS.store), docs)
+    assert same(wh.read(STORE_LAYER, SESSIONS.name), want)
+    assert len(wh.versions(STORE_LAYER, SESSIONS.name)) == 5
