@@ -191,3 +191,38 @@ def test_raw_load_loads_every_collection_and_drains_it(spark, tmp_path):
         "UserRecommendations": ("loaded", 1, 1),
         "ModerationQueue": ("loaded", 1, 1),
     }
+
+
+def test_raw_load_drains_loaded_collections_once(spark, tmp_path):
+    from docmart.jobs import raw as raw_jobs
+    from docmart.entities import ALL_ENTITIES as ENTITIES
+    from docmart.plans.warehouse import Warehouse, TableDef
+
+    # Made-up documents and stored tables for the test.
+    folder = str(tmp_path)
+    bodies = [
+        ("UserSessions", '{"session_id": "s1", "start_time": "2025-01-01 10:00:00"}'),
+        ("EventLogs", '{"event_id": "e1", "timestamp": "2025-01-01 10:00:00"}'),
+        ("SupportTickets", '{"ticket_id": null, "created_at": "2025-01-01 10:00:00"}'),
+        ("ModerationQueue", '{"review_id": "r1", "submitted_at": "2025-01-01 10:00:00"}'),
+    ]
+    rows = [(i, 1, None, c, b) for i, (c, b) in enumerate(bodies)]
+    spark.createDataFrame(rows, "seq bigint, batch_id int, arrived_at timestamp_ntz, collection string, body string").write.parquet(
+        f"{folder}/raw_docs.parquet"
+    )
+    for spec in ENTITIES:
+        spark.createDataFrame([], spec.schema()).write.parquet(f"{folder}/{spec.store}.parquet")
+    report = {r["collection"]: r["status"] for r in raw_jobs.replicate_raw_inbox(spark, folder).collect()}
+    assert report == {"UserSessions": "loaded", "EventLogs": "loaded", "SupportTickets": "rejected",
+                      "UserRecommendations": "skipped", "ModerationQueue": "skipped"}
+    import glob
+    import os
+
+    from docmart.session import shared_dir
+
+    runs = glob.glob(f"{shared_dir(spark)}/docmart-runs/replicate-raw-*/warehouse")
+    newest = max(runs, key=os.path.getmtime)
+    wh = Warehouse(spark, newest, view_layers=())
+    wh.define(TableDef("landing", "raw_docs", raw_jobs.struct_of(raw_jobs.RAW_COLUMNS)))
+    assert len(wh.versions("landing", "raw_docs")) == 1
+    assert sorted(r["collection"] for r in wh.read("landing", "raw_docs").collect()) == ["ModerationQueue", "SupportTickets"]
