@@ -3,8 +3,8 @@
 The first arrival of each event_id is kept in a warehouse table that each micro-batch merges
 into (smallest seq wins), so a late or repeated document never counts twice and late events
 count in their own hour however late they arrive: there is no watermark. After the merge, only
-the hour windows touched by the micro-batch are recounted, and the count table is republished
-with those windows replaced.
+the hour windows of the versions that changed are recounted, and the count table is
+republished with those windows replaced.
 """
 
 from __future__ import annotations
@@ -15,7 +15,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from docmart.entities import EVENTS
 from docmart.operators.dedupe import first_per_key
-from docmart.operators.keyed import with_keys
 from docmart.plans.warehouse import TableDef, Warehouse
 from docmart.types import struct_of
 
@@ -50,6 +49,21 @@ def hour_counts(events: DataFrame) -> DataFrame:
     )
 
 
+def merge_first_versions(before: DataFrame, changed: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Merge one micro-batch's first versions into the stored ones; smallest seq wins.
+
+    Returns (merged state, stored versions beaten by an arrival, arrivals that won). Every
+    join has the micro-batch on its small side, so the stored state is filtered in place
+    rather than shuffled.
+    """
+    c = changed.select(F.col("event_id").alias("_k"), F.col("seq").alias("_s"))
+    beaten = before.join(c, (before["event_id"] == c["_k"]) & (c["_s"] < before["seq"]), "left_semi")
+    held = before.join(c, (before["event_id"] == c["_k"]) & (before["seq"] <= c["_s"]), "left_semi")
+    winners = changed.join(held.select("event_id"), "event_id", "left_anti")
+    merged = before.join(beaten.select("event_id"), "event_id", "left_anti").unionByName(winners)
+    return merged, beaten, winners
+
+
 def apply_events(wh: Warehouse, batch: DataFrame) -> None:
     rows = batch.where(F.col("event_id").isNotNull() & F.col("timestamp").isNotNull()).select(
         "event_id", "seq", "timestamp", "event_type"
@@ -57,17 +71,15 @@ def apply_events(wh: Warehouse, batch: DataFrame) -> None:
     if rows.isEmpty():
         return
     before = wh.read(STATE_LAYER, FIRST_EVENTS.name)
-    changed = first_per_key(rows, "event_id")
-    merged = first_per_key(before.unionByName(changed), "event_id")
-    wh.publish(STATE_LAYER, FIRST_EVENTS.name, merged)
-    after = wh.read(STATE_LAYER, FIRST_EVENTS.name)
-    # Windows whose count may change: those of the incoming rows and of the versions they beat.
+    merged, beaten, winners = merge_first_versions(before, first_per_key(rows, "event_id"))
+    # Windows whose count changes: those of the versions that lost and of those that won.
     touched = (
-        with_keys(before, changed, "event_id")
-        .unionByName(changed)
+        beaten.unionByName(winners)
         .select(hour_start("timestamp").alias("t_start"), F.col("event_type").alias("t_type"))
         .distinct()
     )
+    wh.publish(STATE_LAYER, FIRST_EVENTS.name, merged)
+    after = wh.read(STATE_LAYER, FIRST_EVENTS.name)
 
     def same_window(start, event_type):
         return (start == touched["t_start"]) & event_type.eqNullSafe(touched["t_type"])
