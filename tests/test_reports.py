@@ -2,29 +2,35 @@
 
 import math
 
+import pytest
+
 from docmart.entities import ALL_ENTITIES
 from docmart.jobs import inbox, moderation, stores
 from docmart.jobs.common import read_table
 from docmart.operators import moderation as model_ops
 
 
-def test_distinct_users_estimate_within_bounds(spark, sf001):
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_distinct_users_estimate_within_bounds(spark, request, which):
+    folder = request.getfixturevalue(which)
     exact = {}
-    for r in read_table(spark, sf001, "session_store").collect():
+    for r in read_table(spark, folder, "session_store").collect():
         if r["user_id"] is not None:
             exact.setdefault(r["start_time"].date(), set()).add(r["user_id"])
-    for r in stores.approx_distinct_users_per_day(spark, sf001).collect():
+    for r in stores.approx_distinct_users_per_day(spark, folder).collect():
         n = len(exact.get(r["activity_date"], set()))
         assert abs(r["approx_users"] - n) <= (1 if n <= 100 else 0.05 * n)
 
 
-def test_duration_quantiles_are_close_ranks(spark, sf001):
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_duration_quantiles_are_close_ranks(spark, request, which):
+    folder = request.getfixturevalue(which)
     groups = {}
-    for r in read_table(spark, sf001, "session_store").collect():
+    for r in read_table(spark, folder, "session_store").collect():
         if r["start_time"] and r["end_time"]:
             us = (r["end_time"] - r["start_time"]) // __import__("datetime").timedelta(microseconds=1)
             groups.setdefault(r["device"], []).append(us / 6e7)
-    for r in stores.approx_session_duration_quantiles(spark, sf001).collect():
+    for r in stores.approx_session_duration_quantiles(spark, folder).collect():
         values = sorted(groups[r["device"]])
         assert r["sessions"] == len(values)
         for q, name in ((0.5, "p50"), (0.9, "p90"), (0.99, "p99")):
