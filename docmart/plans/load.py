@@ -14,6 +14,7 @@ An empty batch writes nothing.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -104,6 +105,11 @@ def stage_first_versions(spec: EntitySpec, inbox: DataFrame, path: str) -> tuple
 def load_entity(wh: Warehouse, spec: EntitySpec, batch: DataFrame, stage_dir: str, drain: bool = True) -> LoadOutcome:
     """Load one inbox batch into the entity's store table, all or nothing (see module doc)."""
     staged, stats = stage_first_versions(spec, batch, f"{stage_dir}/{spec.name}")
+    return publish_staged(wh, spec, staged, stats, drain)
+
+
+def publish_staged(wh: Warehouse, spec: EntitySpec, staged: DataFrame, stats: dict, drain: bool = True) -> LoadOutcome:
+    """Check a staged batch and, if it passes, publish the table and drain the inbox."""
     docs_rows = int(stats.get("docs_rows") or 0)
     if int(stats.get("bad") or 0) > 0:
         violations = staged.where(F.size("_reasons") > 0).select(
@@ -129,16 +135,24 @@ def load_entity(wh: Warehouse, spec: EntitySpec, batch: DataFrame, stage_dir: st
 def replicate_all(wh: Warehouse, batches: dict[str, DataFrame], stage_dir: str, specs=ALL_ENTITIES) -> list[LoadOutcome]:
     """Load the entities in order; the first rejected table stops the run.
 
-    Earlier tables stay loaded; the rejected table and all later ones keep their contents.
+    The batches are de-duplicated, checked and staged concurrently (independent Spark jobs),
+    then published one by one in order. Earlier tables stay loaded; the rejected table and all
+    later ones keep their contents, since nothing of theirs is published.
     """
+    with ThreadPoolExecutor(max_workers=len(specs)) as pool:
+        staging = {
+            s.name: pool.submit(stage_first_versions, s, batches[s.name], f"{stage_dir}/{s.name}") for s in specs
+        }
+        staged = {name: future.result() for name, future in staging.items()}
     outcomes: list[LoadOutcome] = []
     stopped = False
     for s in specs:
-        batch = batches[s.name]
+        rows, stats = staged[s.name]
         if stopped:
-            outcomes.append(LoadOutcome(s.name, "skipped", batch.count(), 0, wh.read(STORE_LAYER, s.name).count()))
+            docs = int(stats.get("docs_rows") or 0)
+            outcomes.append(LoadOutcome(s.name, "skipped", docs, 0, wh.read(STORE_LAYER, s.name).count()))
             continue
-        outcome = load_entity(wh, s, batch, stage_dir)
+        outcome = publish_staged(wh, s, rows, stats)
         outcomes.append(outcome)
         stopped = outcome.status == "rejected"
     return outcomes

@@ -275,3 +275,27 @@ def test_bucketed_store_loads_the_same_and_skips_the_store_shuffle(spark, sf001)
     spark.sql(f"DROP TABLE {bucketed_wh._version_table(bucketed_wh.tables[(STORE_LAYER, SESSIONS.name)], version)}")
     again = bucketed_wh.read(STORE_LAYER, SESSIONS.name)
     assert again.exceptAll(plain).count() == 0 and plain.exceptAll(again).count() == 0
+
+
+def test_invalid_ticket_batch_stops_the_run_after_sessions_and_events(spark, sf001):
+    from docmart.entities import ALL_ENTITIES, EVENTS, RECOMMENDATIONS, REVIEWS
+    from docmart.plans.load import open_entities, replicate_all
+
+    root = tempfile.mkdtemp(prefix="wh-")
+    wh = Warehouse(spark, root, view_layers=())
+    stores = {s.name: f"{sf001}/{s.store}.parquet" for s in ALL_ENTITIES}
+    inboxes = {s.name: f"{sf001}/{s.inbox}.parquet" for s in ALL_ENTITIES}
+    open_entities(wh, stores, inboxes)
+    batches = {s.name: wh.read(LANDING_LAYER, s.inbox) for s in ALL_ENTITIES}
+    # One ticket is made up for the test with a NULL creation time, which refuses the batch.
+    bad_ticket = batches[TICKETS.name].limit(1).withColumn("seq", F.lit(10**12)).withColumn("ticket_id", F.lit("ticket_made_up")).withColumn(
+        "created_at", F.lit(None).cast("timestamp_ntz")
+    )
+    batches[TICKETS.name] = batches[TICKETS.name].unionByName(bad_ticket)
+    outcomes = {o.table: o for o in replicate_all(wh, batches, f"{root}/staging")}
+    assert [outcomes[s.name].status for s in ALL_ENTITIES] == ["loaded", "loaded", "rejected", "skipped", "skipped"]
+    assert len(wh.versions(STORE_LAYER, SESSIONS.name)) == 1 and len(wh.versions(STORE_LAYER, EVENTS.name)) == 1
+    for spec in (TICKETS, RECOMMENDATIONS, REVIEWS):
+        assert wh.versions(STORE_LAYER, spec.name) == []
+        assert wh.versions(LANDING_LAYER, spec.inbox) == []
+    assert [list(r["reasons"]) for r in outcomes[TICKETS.name].violations.collect()] == [["null created_at"]]
