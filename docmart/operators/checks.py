@@ -23,7 +23,8 @@ def too_long(col: Column | str, limit: int = SHORT_TEXT_LIMIT) -> Column:
 def fit_short_text(col: Column | str, limit: int = SHORT_TEXT_LIMIT) -> Column:
     """Cut a value that is too long only because of trailing spaces to the limit."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.when(F.length(c) > F.lit(limit), F.substring(c, 1, limit)).otherwise(c)
+    only_spaces_over = (F.length(c) > F.lit(limit)) & ~too_long(c, limit)
+    return F.when(only_spaces_over, F.substring(c, 1, limit)).otherwise(c)
 
 
 def row_fingerprint(columns: list[str]) -> Column:
