@@ -81,6 +81,8 @@ def test_stream_user_mart_refreshes_touched_users_only_and_equals_rebuild(spark,
     def refresh(w, _batch_id, touched):
         mart_plans.refresh_user_activity_mart(w, touched)
 
+    mart_plans.build_user_activity_mart(wh)
+
     for first, last in ((1, 5), (6, 20), (21, 36)):
         land_runs(docs.where(F.col("batch_id").between(first, last)), landing)
         start_incremental_load(spark, SESSIONS, landing, wh, ckpt, f"{root}/reports", refresh).awaitTermination()
@@ -118,4 +120,5 @@ def test_one_run_per_trigger_publishes_one_version_per_run(spark, odd):
     ).awaitTermination()
     want, rejected = replay_runs(SESSIONS, read_table(spark, odd, SESSIONS.store), docs)
     assert same(wh.read(STORE_LAYER, SESSIONS.name), want)
-    assert len(wh.versions(STORE_LAYER, SESSIONS.name)) == 5
+    accepted_runs = 5 - rejected.count()
+    assert len(wh.versions(STORE_LAYER, SESSIONS.name)) == accepted_runs
