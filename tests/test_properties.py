@@ -61,3 +61,12 @@ def test_mart_counts_add_up(spark, stored):
     mart = user_activity(sessions).collect()
     assert sum(r["total_sessions"] for r in mart) == len(stored)
     assert len(mart) == len({r[1] for r in stored})
+
+
+@SETTINGS
+@given(stored=stored_rows, partitions=st.integers(min_value=1, max_value=6))
+def test_marts_do_not_depend_on_partitioning(spark, stored, partitions):
+    sessions = to_sessions(spark, stored)
+    one = sorted(map(repr, user_activity(sessions.coalesce(1)).collect()))
+    many = sorted(map(repr, user_activity(sessions.repartition(partitions)).collect()))
+    assert one == many
