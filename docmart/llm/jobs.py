@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docmart.llm import decontamination, exact, packing
+from docmart.llm import decontamination, exact, mixing, near, packing
 from docmart.llm.language import predicted_language, train_language
 from docmart.llm.main_text import extracted_text
 from docmart.llm.quality import CUT, quality_score, train_quality
@@ -96,3 +96,17 @@ def extract_main_text(spark: SparkSession, folder: str) -> DataFrame:
     """Article text of every web page."""
     pages = read_table(spark, folder, "pages").select("page_id", "url", extracted_text().alias("text"))
     return pages.withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+def find_near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Shingle count of every document and the smallest id among the documents it is linked with."""
+    found = near.near_copies(spark, read_table(spark, folder, "documents"), run_dir(spark, "near-copies"))
+    return found.select("doc_id", "n_shingles", "component_id")
+
+
+def score_probability(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probability of every document under a model of the documents outside the held-out fifth."""
+    held_out = remainder(F.col("doc_id"), 5) == 1
+    docs = read_table(spark, folder, "documents").select("doc_id", "text", (~held_out).alias("training"))
+    scored = mixing.score_texts(spark, docs, run_dir(spark, "text-probability"))
+    return scored.select("doc_id", (~F.col("training")).alias("held_out"), *scored.columns[2:])
