@@ -28,7 +28,9 @@ SHINGLE = 5
 SIMILAR = 80
 #: Text per shingle bucket, and classes per side of an opened block.
 BUCKET_BYTES, BLOCK_CLASSES = 16 << 20, 500
-_PACKED_BYTES = 4 << 20
+_PACKED_BYTES = 2 << 20
+#: Bits in the table of wanted texts: half a megabyte on each executor.
+HASH_CELLS = 1 << 22
 
 
 def shingles(block: WordBlock) -> tuple[np.ndarray, np.ndarray]:
@@ -113,8 +115,8 @@ def packed(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.Recor
 _PACKED = pa.schema([("bucket", pa.int32()), ("keys", pa.binary()), ("sizes", pa.binary()), ("values", pa.binary())])
 
 
-def shared_in_bucket(table: pa.Table) -> pa.Table:
-    """How many shingles of each class other classes have, within one bucket."""
+def shared_in_bucket(table: pa.Table, buckets: int) -> pa.Table:
+    """How many shingles of each class other classes have, within one bucket: a record per bucket of classes."""
     keys, times, values, owners = [], [], [], []
     for k, n, v in zip(*(table[c].to_pylist() for c in ("keys", "sizes", "values"))):
         k, n = np.frombuffer(k, np.uint64), np.frombuffer(n, np.uint32)
@@ -134,32 +136,64 @@ def shared_in_bucket(table: pa.Table) -> pa.Table:
         k, n = np.unique(found[found != 0], return_counts=True)
         keys.append(k)
         times.append(n)
-    return pa.table({"set_key": np.concatenate(keys).view(np.int64), "shared": np.concatenate(times).astype(np.int64)})
+    key, n = np.concatenate(keys), np.concatenate(times).astype(np.uint32)
+    to = (key >> np.uint64(8)) % np.uint64(buckets)
+    order = np.argsort(to, kind="stable")
+    key, n, edge = key[order], n[order], np.searchsorted(to[order], np.arange(buckets + 1, dtype=np.uint64))
+    used = np.flatnonzero(np.diff(edge))
+    parts = [(int(b), key[edge[b] : edge[b + 1]].tobytes(), n[edge[b] : edge[b + 1]].tobytes()) for b in used]
+    columns = list(zip(*parts)) or [(), (), ()]
+    return pa.table(dict(zip(("bucket", "keys", "sizes"), columns)), schema=pa.schema(list(_PACKED)[:3]))
+
+
+def summed(table: pa.Table) -> pa.Table:
+    """Shared shingles of each class of a bucket, over all buckets of shingles."""
+    read = lambda column, kind: np.concatenate([np.frombuffer(x, kind) for x in table[column].to_pylist()])
+    key, at = np.unique(read("keys", np.uint64), return_inverse=True)
+    return pa.table({"set_key": key.view(np.int64), "shared": np.bincount(at, read("sizes", np.uint32)).astype(np.int64)})
 
 
 def possible_classes(texts: DataFrame, classes: DataFrame) -> DataFrame:
     """The classes of which at least the needed share of shingles occurs in other classes."""
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = max(1, -(-size // BUCKET_BYTES))
-    rows = texts.select("text").mapInArrow(lambda b: packed(b, buckets), "bucket int, keys binary, sizes binary, values binary")
-    shared = rows.groupBy("bucket").applyInArrow(shared_in_bucket, "set_key long, shared long")
-    shared = shared.groupBy("set_key").agg(F.sum("shared").alias("shared"))
+    kind = "bucket int, keys binary, sizes binary"
+    rows = texts.select("text").mapInArrow(lambda b: packed(b, buckets), f"{kind}, values binary")
+    replies = rows.groupBy("bucket").applyInArrow(lambda t: shared_in_bucket(t, buckets), kind)
+    shared = replies.groupBy("bucket").applyInArrow(summed, "set_key long, shared long")
     # A class in several blocks was counted once in each, so the sum only ever errs upwards.
     return classes.join(shared, "set_key").filter(100 * F.col("shared") >= SIMILAR * F.col("n_shingles"))
 
 
-def shingle_lists(texts: DataFrame) -> DataFrame:
-    """Rows (set_key, n_shingles, shingle list) of texts."""
+def shingle_lists(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Rows (set_key, n_shingles, shingle list) of the wanted texts, given by text_hash.
 
-    def lists(t: pa.Array) -> pa.Array:
-        parts = []
-        for block in word_blocks(t):
+    Executors hold a table of bits for the hashes wanted, so that nearly all other texts are passed
+    over where they are read and only lists of shingles move. The table has a fixed size; the more
+    hashes there are, the more texts pass it in vain, and the join drops those.
+    """
+    cells = wanted.select(F.pmod("text_hash", F.lit(HASH_CELLS)).alias("cell")).distinct().toArrow()["cell"].to_numpy()
+    bits = np.zeros(HASH_CELLS, bool)
+    bits[cells] = True
+    bits = np.packbits(bits)
+
+    def lists(texts: pa.Array, hashes: pa.Array) -> pa.Array:
+        h = hashes.to_numpy()
+        cell = np.mod(h, HASH_CELLS)
+        once = np.zeros(len(h), bool)
+        once[np.unique(h, return_index=True)[1]] = True  # equal texts of a batch need one list
+        chosen = np.flatnonzero(once & (bits[cell >> 3] >> (7 - (cell & 7)) & 1 > 0))
+        values, sizes = [np.zeros(0, np.int64)], np.zeros(len(h), np.int64)
+        for block in word_blocks(texts.take(pa.array(chosen))):
             value, row = shingles(block)
-            ends = np.concatenate(([0], np.cumsum(np.bincount(row, minlength=block.rows)))).astype(np.int32)
-            parts.append(pa.ListArray.from_arrays(pa.array(ends), pa.array(value.view(np.int64))))
-        return pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int64()))
+            values.append(value.view(np.int64))
+            sizes[chosen[block.first_row : block.first_row + block.rows]] = np.bincount(row, minlength=block.rows)
+        ends = np.concatenate(([0], np.cumsum(sizes))).astype(np.int32)
+        return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(values)))
 
-    return texts.select("set_key", "n_shingles", F.arrow_udf(lists, "array<long>")("text").alias("shingles"))
+    rows = texts.select(F.xxhash64("text").alias("text_hash"), "text")
+    rows = rows.select("text_hash", F.arrow_udf(lists, "array<long>")("text", "text_hash").alias("shingles"))
+    return rows.filter(F.size("shingles") > 0).join(wanted, "text_hash").select("set_key", "n_shingles", "shingles")
 
 
 def needed(size: Column) -> Column:
@@ -278,8 +312,8 @@ def near_copies(spark: SparkSession, docs: DataFrame, scratch: str) -> DataFrame
         filled.groupBy("set_key", "n_shingles").agg(F.min("doc_id").alias("first_id"), F.min("text_hash").alias("text_hash")), "classes"
     )
     possible = stored(possible_classes(docs, classes), "possible").select("set_key", "n_shingles", "text_hash")
-    texts = docs.select("text", F.xxhash64("text").alias("text_hash")).join(possible, "text_hash")
-    sets = stored(grouped(shingle_lists(texts.select("set_key", "n_shingles", "text")).dropDuplicates(["set_key"])), "sets")
+    lists = stored(shingle_lists(docs, possible).dropDuplicates(["set_key"]), "lists")
+    sets = stored(grouped(lists), "sets")
     opened = stored(qualifying(sets), "opened")
     labels = connected(spark, stored(links(sets, opened), "links"), f"{scratch}/components")
     joined = classes.join(labels, classes.set_key == labels.node, "left")
