@@ -1,8 +1,8 @@
 """Removing benchmark passages from training documents, with DataFrame functions only.
 
 Both sides are cut into windows of ten words. The benchmark's distinct windows form a hash set that
-every executor holds; each document's windows are looked up in it, and a hit counts only if the
-words themselves agree. A benchmark too large for one hash set is taken in several blocks.
+every executor holds; each document's words are scanned for them, and a hit counts only if the words
+themselves agree. A benchmark too large for one hash set is taken in several blocks.
 """
 
 from __future__ import annotations
@@ -15,20 +15,24 @@ from pyspark.sql import functions as F
 WINDOW = 10
 #: Windows in one broadcast hash set: about 200 MB at 100 bytes of words and ids each.
 BLOCK_WINDOWS = 1_000_000
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
 def words(text: str = "text") -> Column:
     """Digits, small letters and everything beyond ASCII, after lower-casing A-Z; NULL has no words."""
-    return F.regexp_extract_all(F.translate(F.coalesce(F.col(text), F.lit("")), UPPER, LOWER), F.lit(WORD), F.lit(0))
+    lower = F.translate(F.coalesce(F.col(text), F.lit("")), UPPER, LOWER)
+    return F.array_remove(F.split(lower, BETWEEN_WORDS), "")
 
 
-def window_hashes(own: Column, size: int) -> Column:
-    """A hash for each run of size words, in order."""
-    places = F.sequence(F.lit(0), F.size(own) - size)
-    hashes = F.transform(places, lambda i: F.xxhash64(*[F.get(own, i + k) for k in range(size)]))
-    return F.when(F.size(own) >= size, hashes).otherwise(F.array().cast("array<bigint>"))
+def run_hash(own: Column, begin: Column, size: int) -> Column:
+    """Hash of size words from a place on."""
+    return F.xxhash64(*[F.get(own, begin + k) for k in range(size)])
+
+
+def located(places: Column, size: int) -> Column:
+    """Structs (place, hash) of the windows of size words at places."""
+    return F.transform(places, lambda i: F.struct(i.alias("place"), run_hash(F.col("own"), i, size).alias("hash")))
 
 
 def benchmark_windows(benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -43,23 +47,32 @@ def benchmark_windows(benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
     runs = items.filter(F.size("own") > 0).select("item", F.explode(runs).alias("run"))
     hashed = F.lit(None).cast("bigint")
     for n in range(1, window + 1):
-        hashed = F.when(F.size("run") == n, F.xxhash64(*[F.get("run", F.lit(k)) for k in range(n)])).otherwise(hashed)
+        hashed = F.when(F.size("run") == n, run_hash(F.col("run"), F.lit(0), n)).otherwise(hashed)
     return runs.groupBy("run").agg(F.collect_set("item").alias("items")).select(
         hashed.alias("hash"), F.size("run").alias("size"), "run", "items"
     )
 
 
 def hits(docs: DataFrame, windows: DataFrame, sizes: list[int]) -> DataFrame:
-    """Places (doc_id, text_hash, place, size, items) where a window of one of the sizes occurs."""
-    key = [F.col("doc_id"), F.xxhash64("text").alias("text_hash")]
-    rows = docs.select(*key, words().alias("own"))
-    found = rows.select("doc_id", "text_hash", "own", F.posexplode(F.concat(*[window_hashes(F.col("own"), n) for n in sizes])))
-    found = found.withColumnsRenamed({"pos": "at", "col": "hash"}).join(F.broadcast(windows), "hash")
-    begin, place = F.lit(0), F.lit(None).cast("int")
-    for n in sizes:  # the hashes of each size follow those of the sizes before
-        place = F.when(F.col("size") == n, F.col("at") - begin).otherwise(place)
-        begin = begin + F.greatest(F.size("own") - n + 1, F.lit(0))
-    found = found.withColumn("place", place).filter(F.slice("own", F.col("place") + 1, F.col("size")) == F.col("run"))
+    """Places (doc_id, text_hash, place, size, items) where a window of one of the sizes occurs.
+
+    Any window of 2 g - 1 words or more covers one of the runs of g words that begin at a multiple of g.
+    So a document is first searched for those runs only; around each one found, all windows are.
+    """
+    g = (sizes[0] + 1) // 2
+    inner = F.transform(F.sequence(F.lit(0), F.size("run") - g), lambda i: run_hash(F.col("run"), i, g))
+    anchors = windows.select(F.explode(inner).alias("anchor")).distinct()
+    rows = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), words().alias("own"))
+    count = F.floor(F.size("own") / g).cast("int")
+    runs = F.transform(F.sequence(F.lit(0), count - 1), lambda i: run_hash(F.col("own"), i * g, g))
+    runs = F.when(count > 0, runs).otherwise(F.array().cast("array<bigint>"))
+    found = rows.select("*", F.posexplode(runs).alias("at", "anchor")).join(F.broadcast(anchors), "anchor", "left_semi")
+    around = []
+    for n in sizes:
+        first, last = F.greatest(F.col("at") * g - (n - g), F.lit(0)), F.least(F.col("at") * g, F.size("own") - n)
+        around.append(F.when(last >= first, located(F.sequence(first, last), n)).otherwise(located(F.array().cast("array<int>"), n)))
+    found = found.select("doc_id", "text_hash", "own", F.inline(F.concat(*around))).join(F.broadcast(windows), "hash")
+    found = found.filter(F.slice("own", F.col("place") + 1, F.col("size")) == F.col("run"))
     return found.select("doc_id", "text_hash", "place", "size", "items")
 
 

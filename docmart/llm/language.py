@@ -110,7 +110,7 @@ def fit(texts: pa.Array, lang: np.ndarray) -> LanguageModel:
     return LanguageModel(list(map(str, languages)), count(words, spoken, 2), {n: count(*x, 3) for n, x in grams.items()})
 
 
-def train_language(known: DataFrame, max_rows: int = 20_000, max_bytes: int = 8 << 20) -> LanguageModel:
+def train_language(known: DataFrame, max_rows: int = 20_000, max_bytes: int = 3 << 20) -> LanguageModel:
     """Fit on a bounded sample of the rows (text, lang); rows without a language or text are left out."""
     rows = bounded_sample(known.filter("lang is not null"), "lang", max_rows, max_bytes)
     got = rows.select("text", "lang").toArrow()

@@ -66,7 +66,7 @@ class Tokenizer:
             times.update(self.pre_token.findall(part))
         if len(self.pieces) > REMEMBERED:
             self.pieces.clear()
-        for word in times.keys() - self.pieces.keys():
+        for word in [w for w in times if w not in self.pieces]:
             self.pieces[word] = len(self.fast.encode_ordinary(word)) if len(word) < 100_000 else len(self.ids(word))
         return total + sum(n * self.pieces[word] for word, n in times.items())
 
