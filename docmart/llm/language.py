@@ -86,7 +86,7 @@ class LanguageModel:
         best, share = [np.zeros(0, int)], [np.zeros(0)]
         for block in word_blocks(texts, NON_LETTERS):
             x = self.evidence(block)
-            x *= np.minimum(1, EVIDENCE / np.maximum(block.counts, 1))[:, None]
+            x = x * np.minimum(1, EVIDENCE / np.maximum(block.counts, 1))[:, None]
             p = np.exp(x - x.max(1, keepdims=True))
             best.append(np.argmax(x, 1))
             share.append(1 / p.sum(1))
