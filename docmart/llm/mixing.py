@@ -360,7 +360,7 @@ def score_texts(spark: SparkSession, docs: DataFrame, scratch: str) -> DataFrame
     rows = docs.select(
         F.monotonically_increasing_id().alias("row"), "doc_id", "training", F.octet_length(F.coalesce("text", F.lit(""))).alias("bytes"),
         F.arrow_udf(score, kind)("text").alias("s"),
-    )
+    )
     rows = stored(rows.select("row", "doc_id", "training", "bytes", "s.*"), "scored")
     others = rows.select("row", F.explode("others").alias("hash")).join(prices, "hash").groupBy("row").agg(
         F.count(F.when(F.col("times") > 0, 1)).alias("more_known"),
