@@ -169,7 +169,7 @@ _KEPT_SESSIONS = (
 KEYS_CHANGING_YEAR_SQL = f"""
 SELECT o.session_id, year(o.start_time)::INTEGER AS old_year, year(k.start_time)::INTEGER AS new_year
 FROM session_store o JOIN ({_KEPT_SESSIONS}) k USING (session_id)
-WHERE year(o.start_time) IS DISTINCT FROM year(k.start_time)
+WHERE year(o.start_time) <> year(k.start_time)
 """
 
 # Year partitions rewritten by a session load.
@@ -182,7 +182,7 @@ rows AS (
 )
 SELECT y::INTEGER AS part_year, sum(b)::BIGINT AS batch_rows, sum(r)::BIGINT AS replaced_rows,
        sum(bf)::BIGINT AS rows_before, (sum(bf) - sum(r) + sum(b))::BIGINT AS rows_after
-FROM rows GROUP BY y HAVING sum(b) > 0 OR sum(r) > 0
+FROM rows WHERE y IS NOT NULL GROUP BY y HAVING sum(b) > 0 OR sum(r) > 0
 """
 
 # Session lists forced to be lists.

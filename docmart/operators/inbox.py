@@ -92,11 +92,14 @@ def kept_rows(spec: EntitySpec, inbox: DataFrame) -> DataFrame:
 
 
 def keys_changing_year(spec: EntitySpec, inbox: DataFrame, store: DataFrame) -> DataFrame:
-    """Stored keys whose kept new version falls in another calendar year than the stored row."""
+    """Stored keys whose kept new version falls in another calendar year than the stored row.
+
+    A version without a time belongs to no year and is left out.
+    """
     t = spec.time_col
     new = kept_rows(spec, inbox).select(spec.key, F.year(t).alias("new_year"))
     old = store.select(spec.key, F.year(t).alias("old_year"))
-    return old.join(new, spec.key).where(~F.col("old_year").eqNullSafe(F.col("new_year"))).select(
+    return old.join(new, spec.key).where(F.col("old_year") != F.col("new_year")).select(
         spec.key, "old_year", "new_year"
     )
 
@@ -115,7 +118,7 @@ def years_touched(spec: EntitySpec, inbox: DataFrame, store: DataFrame) -> DataF
     per_year = incoming.unionByName(replaced).unionByName(existing).groupBy("part_year").agg(
         F.sum("b").alias("batch_rows"), F.sum("r").alias("replaced_rows"), F.sum("before").alias("rows_before")
     )
-    return per_year.where((F.col("batch_rows") > 0) | (F.col("replaced_rows") > 0)).select(
+    return per_year.where("part_year is not null").where((F.col("batch_rows") > 0) | (F.col("replaced_rows") > 0)).select(
         "part_year",
         "batch_rows",
         "replaced_rows",

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from docmart.functions.json_text import one_json_value
 from docmart.functions import (
     MICROS_PER_HOUR,
     MICROS_PER_MINUTE,
@@ -135,10 +136,10 @@ def user_profile_summary(sessions: DataFrame, tickets: DataFrame, reviews: DataF
     )
 
 
-def approx_distinct_users_per_day(sessions: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per start date: a HyperLogLog++ estimate of distinct users and the exact session count."""
+def approx_distinct_users_per_day(sessions: DataFrame, log_size: int = 14) -> DataFrame:
+    """Per start date: a HyperLogLog estimate of distinct users and the exact session count."""
     return sessions.groupBy(F.to_date("start_time").alias("activity_date")).agg(
-        F.approx_count_distinct("user_id", rsd).alias("approx_users"),
+        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("user_id", F.lit(log_size))), F.lit(0)).alias("approx_users"),
         F.count(F.lit(1)).alias("sessions"),
     )
 
@@ -165,16 +166,7 @@ def approx_resolution_percentiles(tickets: DataFrame, accuracy: int = PERCENTILE
 
 def valid_json_text(col) -> F.Column:
     """True when text parses as one JSON value with nothing after it."""
-    c = F.col(col) if isinstance(col, str) else col
-    t = F.trim(c)
-    first, last = F.substring(t, 1, 1), F.substring(t, -1, 1)
-    closed = (
-        F.when(first == "[", last == "]")
-        .when(first == "{", last == "}")
-        .when(first == '"', (last == '"') & (F.length(t) > 1))
-        .otherwise(~t.rlike(r"\s"))
-    )
-    return F.try_parse_json(c).isNotNull() & closed
+    return one_json_value(col).isNotNull()
 
 
 def invalid_ticket_messages(tickets: DataFrame) -> DataFrame:

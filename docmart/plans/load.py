@@ -143,18 +143,17 @@ def replicate_all(wh: Warehouse, batches: dict[str, DataFrame], stage_dir: str,
         staging = {
             s.name: pool.submit(stage_first_versions, s, batches[s.name], f"{stage_dir}/{s.name}") for s in specs
         }
-        staged = {name: future.result() for name, future in staging.items()}
-    outcomes: list[LoadOutcome] = []
-    stopped = False
-    for s in specs:
-        rows, stats = staged[s.name]
-        if stopped:
-            docs = int(stats.get("docs_rows") or 0)
-            outcomes.append(LoadOutcome(s.name, "skipped", docs, 0, wh.read(STORE_LAYER, s.name).count()))
-            continue
-        outcome = publish_staged(wh, s, rows, stats)
-        outcomes.append(outcome)
-        stopped = outcome.status == "rejected"
+        outcomes: list[LoadOutcome] = []
+        stopped = False
+        for s in specs:
+            rows, stats = staging[s.name].result()  # an inbox that fails here leaves the earlier loads in place
+            if stopped:
+                docs = int(stats.get("docs_rows") or 0)
+                outcomes.append(LoadOutcome(s.name, "skipped", docs, 0, wh.read(STORE_LAYER, s.name).count()))
+                continue
+            outcome = publish_staged(wh, s, rows, stats)
+            outcomes.append(outcome)
+            stopped = outcome.status == "rejected"
     return outcomes
 
 
