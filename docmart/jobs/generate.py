@@ -26,33 +26,39 @@ def next_seq(spark: SparkSession, folder: str, inbox: str) -> int:
     return 0 if largest is None else int(largest) + 1
 
 
-def _append_and_read(spark, df: DataFrame, landing: str) -> DataFrame:
-    append_documents(df, landing, fmt="parquet")
-    return spark.read.parquet(landing)
+def arrived(spark: SparkSession, df: DataFrame, folder: str, inbox: str, as_of: str) -> DataFrame:
+    """Generated documents with the columns every landed document has: a load run after the last, and the arrival time."""
+    last = read_table(spark, folder, inbox).agg(F.max("batch_id")).first()[0]
+    return df.withColumns({"batch_id": F.lit((last or 0) + 1).cast("int"), "arrived_at": F.lit(as_of).cast("timestamp_ntz")})
+
+
+def _append_and_read(spark, df: DataFrame, landing: str, folder: str, as_of: str) -> DataFrame:
+    append_documents(arrived(spark, df, folder, landing.rpartition("/")[2], as_of), landing, fmt="parquet")
+    return spark.read.parquet(landing).select(*df.columns)
 
 
 def generate_sessions(spark: SparkSession, folder: str, n: int = 100_000, seed: int = SEED, as_of: str = AS_OF) -> DataFrame:
     """Append n generated sessions to the session landing inbox, numbered after its last document."""
     df = gen.generate_sessions(spark, n, seed, as_of, next_seq(spark, folder, SESSIONS.inbox))
-    return _append_and_read(spark, df, f"{run_dir(spark, 'generate-sessions')}/landing/{SESSIONS.inbox}")
+    return _append_and_read(spark, df, f"{run_dir(spark, 'generate-sessions')}/landing/{SESSIONS.inbox}", folder, as_of)
 
 
 def generate_events(spark: SparkSession, folder: str, n: int = 200_000, seed: int = SEED, as_of: str = AS_OF) -> DataFrame:
     """Append n generated events to the event landing inbox."""
     df = gen.generate_events(spark, n, seed, as_of, next_seq(spark, folder, EVENTS.inbox))
-    return _append_and_read(spark, df, f"{run_dir(spark, 'generate-events')}/landing/{EVENTS.inbox}")
+    return _append_and_read(spark, df, f"{run_dir(spark, 'generate-events')}/landing/{EVENTS.inbox}", folder, as_of)
 
 
 def generate_tickets(spark: SparkSession, folder: str, n: int = 50_000, seed: int = SEED, as_of: str = AS_OF) -> DataFrame:
     """Append n generated tickets to the ticket landing inbox."""
     df = gen.generate_tickets(spark, n, seed, as_of, next_seq(spark, folder, TICKETS.inbox))
-    return _append_and_read(spark, df, f"{run_dir(spark, 'generate-tickets')}/landing/{TICKETS.inbox}")
+    return _append_and_read(spark, df, f"{run_dir(spark, 'generate-tickets')}/landing/{TICKETS.inbox}", folder, as_of)
 
 
 def generate_reviews(spark: SparkSession, folder: str, n: int = 60_000, seed: int = SEED, as_of: str = AS_OF) -> DataFrame:
     """Append n generated reviews to the moderation landing inbox."""
     df = gen.generate_reviews(spark, n, seed, as_of, next_seq(spark, folder, REVIEWS.inbox))
-    return _append_and_read(spark, df, f"{run_dir(spark, 'generate-reviews')}/landing/{REVIEWS.inbox}")
+    return _append_and_read(spark, df, f"{run_dir(spark, 'generate-reviews')}/landing/{REVIEWS.inbox}", folder, as_of)
 
 
 def upsert_generated_recommendations(wh, spark: SparkSession, n_users: int, seeds, as_of: str) -> None:
@@ -88,7 +94,8 @@ def generate_source_documents(spark: SparkSession, folder: str, multiple: int =
     counts = []
     for collection, spec, make in plans:
         landing = f"{run}/landing/{spec.inbox}"
-        append_documents(make(spark, sizes[collection], seed, as_of, next_seq(spark, folder, spec.inbox)), landing, fmt="parquet")
+        made = make(spark, sizes[collection], seed, as_of, next_seq(spark, folder, spec.inbox))
+        append_documents(arrived(spark, made, folder, spec.inbox, as_of), landing, fmt="parquet")
         written = spark.read.parquet(landing)
         counts.append(written.agg(F.count(F.lit(1)).alias("documents"), F.count_distinct(spec.key).alias("distinct_keys"))
                       .select(F.lit(collection).alias("collection"), "documents", "distinct_keys"))

@@ -2,6 +2,8 @@
 
 import tempfile
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from docmart.entities import EVENTS, SESSIONS, TICKETS
@@ -10,6 +12,7 @@ from docmart.jobs.common import read_table
 from docmart.operators.dedupe import first_per_key
 from docmart.operators.marts import support_efficiency
 from docmart.plans.load import STORE_LAYER, replay_runs, store_table
+from docmart.plans.marts import SUPPORT_EFFICIENCY_MART, build_support_efficiency_mart, refresh_support_efficiency_mart
 from docmart.plans.warehouse import Warehouse
 from docmart.sources.landing import land_runs
 from docmart.streaming.hourly import hour_counts
@@ -105,8 +108,6 @@ def test_hourly_counts_stay_exact_across_micro_batches(spark, odd):
 
 
 def test_one_run_per_trigger_publishes_one_version_per_run(spark, odd):
-    import time
-
     root = tempfile.mkdtemp(prefix="stream-per-run-")
     wh = Warehouse(spark, f"{root}/wh", view_layers=())
     wh.define(store_table(SESSIONS, f"{odd}/session_store.parquet"))
@@ -114,11 +115,30 @@ def test_one_run_per_trigger_publishes_one_version_per_run(spark, odd):
     landing = f"{root}/landing"
     for run in range(1, 6):
         land_runs(docs.where(F.col("batch_id") == run).coalesce(1), landing)
-        time.sleep(0.05)
-    start_incremental_load(
-        spark, SESSIONS, landing, wh, f"{root}/ckpt", f"{root}/reports", max_files_per_trigger=1
-    ).awaitTermination()
+        start_incremental_load(spark, SESSIONS, landing, wh, f"{root}/ckpt", f"{root}/reports").awaitTermination()
     want, rejected = replay_runs(SESSIONS, read_table(spark, odd, SESSIONS.store), docs)
     assert same(wh.read(STORE_LAYER, SESSIONS.name), want)
     accepted_runs = 5 - rejected.count()
     assert len(wh.versions(STORE_LAYER, SESSIONS.name)) == accepted_runs
+
+
+def test_mart_is_whole_after_a_stop_between_table_and_mart(spark, odd):
+    root = tempfile.mkdtemp(prefix="stream-stop-")
+    wh = Warehouse(spark, f"{root}/wh", view_layers=())
+    wh.define(store_table(TICKETS, f"{odd}/ticket_store.parquet"))
+    build_support_efficiency_mart(wh)
+    land_runs(read_table(spark, odd, TICKETS.inbox), f"{root}/landing")
+    stopped = []
+
+    def refresh(warehouse, _, touched):
+        if not stopped:  # the first attempt ends after the table is published
+            stopped.append(True)
+            raise RuntimeError("stopped for the test")
+        refresh_support_efficiency_mart(warehouse, touched)
+
+    load = lambda: start_incremental_load(spark, TICKETS, f"{root}/landing", wh, f"{root}/ckpt", f"{root}/reports", refresh)
+    with pytest.raises(StreamingQueryException, match="stopped for the test"):
+        load().awaitTermination()
+    load().awaitTermination()
+    mart = wh.read(SUPPORT_EFFICIENCY_MART.layer, SUPPORT_EFFICIENCY_MART.name)
+    assert same(mart, support_efficiency(wh.read(STORE_LAYER, TICKETS.name)))
