@@ -14,6 +14,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -26,13 +27,28 @@ from docmart.llm.words import WordBlock, mix, word_blocks
 SHINGLE = 5
 #: Similar: SIMILAR * size of the union <= 100 * size of the intersection.
 SIMILAR = 80
-#: Text per shingle bucket, and classes per side of an opened block.
-BUCKET_BYTES, BLOCK_CLASSES = 16 << 20, 500
+#: Text per shingle bucket, and about how many classes and shingles a side of an opened block has.
+BUCKET_BYTES, BLOCK_CLASSES, BLOCK_SHINGLES = 16 << 20, 500, 1 << 19
+#: What Spark hands to Python at a time.
+_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m", "spark.sql.execution.arrow.maxRecordsPerBatch": "2000"}
 _PACKED_BYTES = 2 << 20
 #: Bits in the table of wanted texts: half a megabyte on each executor.
 HASH_CELLS = 1 << 22
 
 
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """Within it, executors copy texts to Python a few megabytes at a time; then the old settings return."""
+    before = {name: spark.conf.get(name) for name in _BATCHES}
+    try:
+        for name, value in _BATCHES.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def shingles(block: WordBlock) -> tuple[np.ndarray, np.ndarray]:
     """Distinct shingles of each text and their text's row, ordered by row, then shingle.
 
@@ -233,7 +249,7 @@ def qualifying(sets: DataFrame) -> DataFrame:
     low, high = F.greatest("low", needed(n)), F.least("high", F.floor(100 * n / SIMILAR))
     # Beyond their rarest shingles, sets of n and m have at most needed - 1 of the larger in common.
     least = lambda m: F.ceil(SIMILAR * (n + m) / (100 + SIMILAR)) - F.greatest(needed(n), needed(m)) + 1
-    return met.filter((low <= high) & (F.col("common") >= F.least(least(low), least(high)))).select("set_key", "open")
+    return met.filter((low <= high) & (F.col("common") >= F.least(least(low), least(high)))).select("set_key", "n_shingles", "open")
 
 
 def links_in_block(table: pa.Table) -> pa.Table:
@@ -281,14 +297,15 @@ def links_in_block(table: pa.Table) -> pa.Table:
 
 def links(sets: DataFrame, opened: DataFrame) -> DataFrame:
     """Edges (a, b) that connect all similar classes, found by opening groups block by block."""
-    count = lambda rows, by, name: rows.groupBy(by).agg(F.ceil(F.count("*") / BLOCK_CLASSES).cast("int").alias(name))
-    groups = count(opened, "open", "q_blocks").join(count(sets.select(F.col("group").alias("open")), "open", "m_blocks"), "open")
+    size = F.greatest(F.count("*") / BLOCK_CLASSES, F.sum("n_shingles") / BLOCK_SHINGLES)
+    count = lambda rows, name: rows.groupBy("open").agg(F.ceil(size).cast("int").alias(name))
+    groups = count(opened, "q_blocks").join(count(sets.withColumnRenamed("group", "open"), "m_blocks"), "open")
     spot = lambda n: F.pmod(F.xxhash64("set_key", F.lit("block")), F.col(n))
     others = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
     content = ["set_key", "n_shingles", "shingles"]
     members = sets.withColumnRenamed("group", "open").join(groups, "open")
     members = members.select("open", others("q_blocks").alias("q"), spot("m_blocks").alias("m"), F.lit(True).alias("member"), *content)
-    queries = opened.join(sets.select(*content), "set_key").join(groups, "open")
+    queries = opened.drop("n_shingles").join(sets.select(*content), "set_key").join(groups, "open")
     queries = queries.select("open", spot("q_blocks").alias("q"), others("m_blocks").alias("m"), F.lit(False).alias("member"), *content)
     return members.unionByName(queries).groupBy("open", "q", "m").applyInArrow(links_in_block, "a long, b long")
 
@@ -305,17 +322,18 @@ def near_copies(spark: SparkSession, docs: DataFrame, scratch: str) -> DataFrame
         rows.write.parquet(f"{scratch}/{name}")
         return spark.read.parquet(f"{scratch}/{name}")
 
-    keyed = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), class_key().alias("class"))
-    keyed = stored(keyed.select("doc_id", "text_hash", "class.*"), "keyed")
-    filled = keyed.filter("n_shingles > 0")
-    classes = stored(
-        filled.groupBy("set_key", "n_shingles").agg(F.min("doc_id").alias("first_id"), F.min("text_hash").alias("text_hash")), "classes"
-    )
-    possible = stored(possible_classes(docs, classes), "possible").select("set_key", "n_shingles", "text_hash")
-    lists = stored(shingle_lists(docs, possible).dropDuplicates(["set_key"]), "lists")
-    sets = stored(grouped(lists), "sets")
-    opened = stored(qualifying(sets), "opened")
-    labels = connected(spark, stored(links(sets, opened), "links"), f"{scratch}/components")
+    with small_batches(spark):
+        keyed = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), class_key().alias("class"))
+        keyed = stored(keyed.select("doc_id", "text_hash", "class.*"), "keyed")
+        filled = keyed.filter("n_shingles > 0")
+        classes = stored(
+            filled.groupBy("set_key", "n_shingles").agg(F.min("doc_id").alias("first_id"), F.min("text_hash").alias("text_hash")), "classes"
+        )
+        possible = stored(possible_classes(docs, classes), "possible").select("set_key", "n_shingles", "text_hash")
+        lists = stored(shingle_lists(docs, possible).dropDuplicates(["set_key"]), "lists")
+        sets = stored(grouped(lists), "sets")
+        opened = stored(qualifying(sets), "opened")
+        labels = connected(spark, stored(links(sets, opened), "links"), f"{scratch}/components")
     joined = classes.join(labels, classes.set_key == labels.node, "left")
     joined = joined.select("set_key", "first_id", F.coalesce("component", "set_key").alias("component"))
     smallest = joined.groupBy("component").agg(F.min("first_id").alias("component_id"))
