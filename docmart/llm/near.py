@@ -28,7 +28,7 @@ SHINGLE = 5
 #: Similar: SIMILAR * size of the union <= 100 * size of the intersection.
 SIMILAR = 80
 #: Text per shingle bucket, and about how many classes and shingles a side of an opened block has.
-BUCKET_BYTES, BLOCK_CLASSES, BLOCK_SHINGLES = 16 << 20, 500, 1 << 19
+BUCKET_BYTES, BLOCK_CLASSES, BLOCK_SHINGLES = 8 << 20, 500, 1 << 19
 #: What Spark hands to Python at a time.
 _BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m", "spark.sql.execution.arrow.maxRecordsPerBatch": "2000"}
 _PACKED_BYTES = 2 << 20
@@ -133,25 +133,27 @@ _PACKED = pa.schema([("bucket", pa.int32()), ("keys", pa.binary()), ("sizes", pa
 
 def shared_in_bucket(table: pa.Table, buckets: int) -> pa.Table:
     """How many shingles of each class other classes have, within one bucket: a record per bucket of classes."""
-    keys, times, values, owners = [], [], [], []
+    keys, times, names, sizes, values = [], [], [], [], []
     for k, n, v in zip(*(table[c].to_pylist() for c in ("keys", "sizes", "values"))):
-        k, n = np.frombuffer(k, np.uint64), np.frombuffer(n, np.uint32)
-        if v is None:
-            keys.append(k)
-            times.append(n)
-        else:
+        counted = v is None
+        (keys if counted else names).append(np.frombuffer(k, np.uint64))
+        (times if counted else sizes).append(np.frombuffer(n, np.uint32))
+        if not counted:
             values.append(np.frombuffer(v, np.uint32))
-            owners.append(np.repeat(k, n))
     if values:
-        value, owner = np.concatenate(values), np.concatenate(owners)
-        order = np.argsort(value, kind="stable")
-        value, owner = value[order], owner[order]
-        at = np.flatnonzero(np.concatenate(([True], value[1:] != value[:-1])))
-        several = np.minimum.reduceat(owner, at) != np.maximum.reduceat(owner, at)
-        found = owner[np.repeat(several, np.diff(np.append(at, len(value))))]
-        k, n = np.unique(found[found != 0], return_counts=True)
-        keys.append(k)
-        times.append(n)
+        name, place = np.unique(np.concatenate(names), return_inverse=True)
+        half = np.uint64(32)
+        pair = np.concatenate(values, dtype=np.uint64)  # a shingle, then the place of its class in name
+        pair <<= half
+        pair |= np.repeat(place.astype(np.uint64), np.concatenate(sizes))
+        pair.sort()
+        edge = np.flatnonzero(np.concatenate(([True], (pair[1:] ^ pair[:-1]) >> half > 0, [True])))
+        several = pair[edge[:-1]] != pair[edge[1:] - 1]
+        found = pair[np.repeat(several, np.diff(edge))].astype(np.uint32)
+        n = np.bincount(found, minlength=len(name))
+        used = (n > 0) & (name != 0)
+        keys.append(name[used])
+        times.append(n[used])
     key, n = np.concatenate(keys), np.concatenate(times).astype(np.uint32)
     to = (key >> np.uint64(8)) % np.uint64(buckets)
     order = np.argsort(to, kind="stable")
