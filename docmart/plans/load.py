@@ -175,6 +175,7 @@ def replay_runs_with_changes(spec: EntitySpec, store: DataFrame, inbox: DataFram
 
     Equivalent to loading run after run: per key, the first arrival of the highest accepted run
     that contains it replaces the stored row; a run with any refused row is skipped whole.
+    Documents without a batch_id are one run that comes before all others.
     Returns (table, rejected runs with their bad row counts, incoming rows). Runs are validated with one
     grouped aggregation, and winners are picked with a partial group limit, so neither a heavy
     key nor a large run is gathered in one task.
@@ -184,7 +185,8 @@ def replay_runs_with_changes(spec: EntitySpec, store: DataFrame, inbox: DataFram
         F.sum(F.when(F.size("_reasons") > 0, 1).otherwise(0)).alias("bad_rows")
     )
     rejected = run_status.where("bad_rows > 0")
-    accepted = per_run.join(rejected.select("batch_id"), "batch_id", "left_anti")
+    refused = rejected.select(F.col("batch_id").alias("_run"))
+    accepted = per_run.join(refused, per_run["batch_id"].eqNullSafe(refused["_run"]), "left_anti")
     latest = first_per_key(accepted.withColumn("_order", -F.col("batch_id").cast("bigint")), spec.key, "_order")
     rows = clean_up(spec, latest)
     return replace_by_key(store, rows, spec.key), rejected, rows

@@ -4,7 +4,8 @@ The first arrival of each event_id is kept in a warehouse table that each micro-
 into (smallest seq wins), so a late or repeated document never counts twice and late events
 count in their own hour however late they arrive: there is no watermark. After the merge, only
 the hour windows of the versions that changed are recounted, and the count table is
-republished with those windows replaced.
+republished with those windows replaced. The windows are stored before the merge is published, so a
+micro-batch that is repeated after a stop between the two publishes still recounts them.
 """
 
 from __future__ import annotations
@@ -64,7 +65,8 @@ def merge_first_versions(before: DataFrame, changed: DataFrame) -> tuple[DataFra
     return merged, beaten, winners
 
 
-def apply_events(wh: Warehouse, batch: DataFrame) -> None:
+def apply_events(wh: Warehouse, batch: DataFrame, windows: str) -> None:
+    """Merge one micro-batch and recount its windows; windows: a folder of this micro-batch alone."""
     rows = batch.where(F.col("event_id").isNotNull() & F.col("timestamp").isNotNull()).select(
         "event_id", "seq", "timestamp", "event_type"
     )
@@ -73,11 +75,13 @@ def apply_events(wh: Warehouse, batch: DataFrame) -> None:
     before = wh.read(STATE_LAYER, FIRST_EVENTS.name)
     merged, beaten, winners = merge_first_versions(before, first_per_key(rows, "event_id"))
     # Windows whose count changes: those of the versions that lost and of those that won.
-    touched = (
+    changed = (
         beaten.unionByName(winners)
         .select(hour_start("timestamp").alias("t_start"), F.col("event_type").alias("t_type"))
         .distinct()
     )
+    changed.write.mode("append").parquet(windows)
+    touched = wh.spark.read.parquet(windows).distinct()
     wh.publish(STATE_LAYER, FIRST_EVENTS.name, merged)
     after = wh.read(STATE_LAYER, FIRST_EVENTS.name)
 
@@ -97,7 +101,7 @@ def start_hourly_event_counts(spark: SparkSession, landing: str, wh: Warehouse,
     wh.define(HOURLY_COUNTS)
     writer = (
         spark.readStream.schema(EVENTS.inbox_schema()).parquet(landing)
-        .writeStream.foreachBatch(lambda df, bid: apply_events(wh, df))
+        .writeStream.foreachBatch(lambda df, bid: apply_events(wh, df, f"{checkpoint}-windows/{bid}"))
         .option("checkpointLocation", checkpoint)
     )
     if available_now:

@@ -11,7 +11,7 @@ from docmart.jobs import streams
 from docmart.jobs.common import read_table
 from docmart.operators.dedupe import first_per_key
 from docmart.operators.marts import support_efficiency
-from docmart.plans.load import STORE_LAYER, replay_runs, store_table
+from docmart.plans.load import STORE_LAYER, replay_runs, replay_runs_with_changes, store_table
 from docmart.plans.marts import SUPPORT_EFFICIENCY_MART, build_support_efficiency_mart, refresh_support_efficiency_mart
 from docmart.plans.warehouse import Warehouse
 from docmart.sources.landing import land_runs
@@ -142,3 +142,37 @@ def test_mart_is_whole_after_a_stop_between_table_and_mart(spark, odd):
     load().awaitTermination()
     mart = wh.read(SUPPORT_EFFICIENCY_MART.layer, SUPPORT_EFFICIENCY_MART.name)
     assert same(mart, support_efficiency(wh.read(STORE_LAYER, TICKETS.name)))
+
+
+def test_hourly_counts_are_whole_after_a_stop_between_state_and_counts(spark, odd, monkeypatch):
+    from docmart.streaming.hourly import HOURLY_COUNTS, start_hourly_event_counts
+
+    root = tempfile.mkdtemp(prefix="stream-hourly-stop-")
+    wh = Warehouse(spark, f"{root}/wh", view_layers=())
+    docs = read_table(spark, odd, EVENTS.inbox)
+    land_runs(docs, f"{root}/landing")
+    publish = wh.publish
+
+    def stop_before_counts(layer, name, rows):
+        if name == HOURLY_COUNTS.name:
+            raise RuntimeError("stopped for the test")
+        return publish(layer, name, rows)
+
+    monkeypatch.setattr(wh, "publish", stop_before_counts)
+    with pytest.raises(StreamingQueryException, match="stopped for the test"):
+        start_hourly_event_counts(spark, f"{root}/landing", wh, f"{root}/ckpt").awaitTermination()
+    monkeypatch.setattr(wh, "publish", publish)
+    start_hourly_event_counts(spark, f"{root}/landing", wh, f"{root}/ckpt").awaitTermination()
+    valid = docs.where(F.col("event_id").isNotNull() & F.col("timestamp").isNotNull())
+    assert same(wh.read(HOURLY_COUNTS.layer, HOURLY_COUNTS.name), hour_counts(first_per_key(valid, "event_id")))
+
+
+def test_documents_without_a_run_or_order_keep_their_values(spark, odd):
+    store, inbox = read_table(spark, odd, SESSIONS.store), read_table(spark, odd, SESSIONS.inbox)
+    found = inbox.where("session_id is not null and start_time is not null and length(user_id) < 50").collect()
+    rows = {r["session_id"]: r.asDict() | {"batch_id": None, "seq": None, "device": "mobile"} for r in found}
+    _, _, loaded = replay_runs_with_changes(SESSIONS, store, spark.createDataFrame(list(rows.values()), inbox.schema))
+    got = {r["session_id"]: (r["user_id"], r["start_time"]) for r in loaded.collect()}
+    assert got == {k: (r["user_id"], r["start_time"]) for k, r in rows.items()}
+    broken = spark.createDataFrame([r | {"start_time": None} for r in rows.values()], inbox.schema)
+    assert replay_runs_with_changes(SESSIONS, store, broken)[2].isEmpty()
