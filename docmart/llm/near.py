@@ -13,7 +13,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 import numpy as np
@@ -31,7 +31,7 @@ SIMILAR = 80
 BUCKET_BYTES, BLOCK_CLASSES, BLOCK_SHINGLES = 8 << 20, 500, 1 << 19
 #: What Spark hands to Python at a time.
 _BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m", "spark.sql.execution.arrow.maxRecordsPerBatch": "2000"}
-_PACKED_BYTES = 2 << 20
+_PACKED_BYTES = 1 << 20
 #: Bits in the table of wanted texts: half a megabyte on each executor.
 HASH_CELLS = 1 << 22
 
@@ -49,6 +49,17 @@ def small_batches(spark: SparkSession) -> Iterator[None]:
             spark.conf.set(name, value)
 
 
+def released(work: Callable) -> Callable:
+    """work on one table or column; what it freed goes back to the system, as Python workers outlive their tasks."""
+
+    def run(content):
+        result = work(content)
+        pa.system_memory_pool().release_unused()
+        return result
+
+    return run
+
+
 def shingles(block: WordBlock) -> tuple[np.ndarray, np.ndarray]:
     """Distinct shingles of each text and their text's row, ordered by row, then shingle.
 
@@ -87,7 +98,7 @@ def class_key(text: str = "text") -> Column:
         size = np.concatenate([n for _, n in found] or [np.zeros(0, int)])
         return pa.StructArray.from_arrays([pa.array(key), pa.array(size)], ["set_key", "n_shingles"])
 
-    return F.arrow_udf(keys, "set_key long, n_shingles long")(F.col(text))
+    return F.arrow_udf(released(keys), "set_key long, n_shingles long")(F.col(text))
 
 
 def packed(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
@@ -126,6 +137,7 @@ def packed(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.Recor
                 rows["sizes"].append(size[lo:hi].tobytes())
                 rows["values"].append(value[edge[lo] : edge[hi]].tobytes())
             yield pa.RecordBatch.from_pydict(rows, schema=_PACKED)
+        pa.system_memory_pool().release_unused()
 
 
 _PACKED = pa.schema([("bucket", pa.int32()), ("keys", pa.binary()), ("sizes", pa.binary()), ("values", pa.binary())])
@@ -177,8 +189,8 @@ def possible_classes(texts: DataFrame, classes: DataFrame) -> DataFrame:
     buckets = max(1, -(-size // BUCKET_BYTES))
     kind = "bucket int, keys binary, sizes binary"
     rows = texts.select("text").mapInArrow(lambda b: packed(b, buckets), f"{kind}, values binary")
-    replies = rows.groupBy("bucket").applyInArrow(lambda t: shared_in_bucket(t, buckets), kind)
-    shared = replies.groupBy("bucket").applyInArrow(summed, "set_key long, shared long")
+    replies = rows.groupBy("bucket").applyInArrow(released(lambda t: shared_in_bucket(t, buckets)), kind)
+    shared = replies.groupBy("bucket").applyInArrow(released(summed), "set_key long, shared long")
     # A class in several blocks was counted once in each, so the sum only ever errs upwards.
     return classes.join(shared, "set_key").filter(100 * F.col("shared") >= SIMILAR * F.col("n_shingles"))
 
@@ -309,7 +321,7 @@ def links(sets: DataFrame, opened: DataFrame) -> DataFrame:
     members = members.select("open", others("q_blocks").alias("q"), spot("m_blocks").alias("m"), F.lit(True).alias("member"), *content)
     queries = opened.drop("n_shingles").join(sets.select(*content), "set_key").join(groups, "open")
     queries = queries.select("open", spot("q_blocks").alias("q"), others("m_blocks").alias("m"), F.lit(False).alias("member"), *content)
-    return members.unionByName(queries).groupBy("open", "q", "m").applyInArrow(links_in_block, "a long, b long")
+    return members.unionByName(queries).groupBy("open", "q", "m").applyInArrow(released(links_in_block), "a long, b long")
 
 
 def near_copies(spark: SparkSession, docs: DataFrame, scratch: str) -> DataFrame:
