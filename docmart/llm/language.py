@@ -1,25 +1,32 @@
 """Language of a text from its words, with character n-grams for words never seen.
 
-A known word speaks for each language by its log frequency there. A word that no sample text held
-is judged by its longest known character n-grams: five bytes first, then four, down to one.
+A known word speaks for each language by its log frequency there. A word that is not among the
+frequent ones is judged by its longest known character n-grams: five bytes first, then four, down to one.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from docmart.llm.samples import bounded_sample
 from docmart.llm.words import NON_LETTERS, WordBlock, word_blocks
 
 UNDETERMINED = "und"
 ORDERS = (5, 4, 3, 2, 1)
 #: So many words decide fully; the rest of a long text only confirms them.
 EVIDENCE = 12
+#: Words, and n-grams of each size, that every language brings into the model; fewer with very many
+#: languages, because a table holds a number for each of its hashes and each language.
+MOST_FREQUENT, MODEL_CELLS = 50_000, 1 << 22
+#: Counts that a task gathers before it passes them on.
+HELD_COUNTS = 2_000_000
 
 
 @dataclass
@@ -37,12 +44,18 @@ class Frequencies:
         return self.hashes[at] == h, at
 
     @staticmethod
-    def count(h: np.ndarray, language: np.ndarray, languages: int, least: int) -> Frequencies:
-        """From occurrences; hashes that occur fewer than least times count as unseen."""
-        hashes, at = np.unique(h, return_inverse=True)
-        times = np.bincount(at * languages + language, minlength=len(hashes) * languages).reshape(-1, languages)
+    def of(hashes: np.ndarray, language: np.ndarray, n: np.ndarray, total: np.ndarray, least: int) -> Frequencies:
+        """From counts by hash and language; hashes that occur fewer than least times count as unseen.
+
+        total: all occurrences in each language. A language with too little text to tell how often a
+        hash occurs gets its mean frequency.
+        """
+        hashes, at = np.unique(hashes, return_inverse=True)
+        times = np.bincount(at * len(total) + language, n, len(hashes) * len(total)).reshape(-1, len(total))
         kept = times.sum(1) >= least
-        logs = np.log((times[kept] + 0.05) / (times.sum(0) + 1))
+        times, total = times[kept], np.maximum(total, 1)
+        mean = (times / total).mean(1, keepdims=True)
+        logs = np.log((times + 0.05) / (total + 0.05 / mean))
         return Frequencies(hashes[kept], (logs - logs.mean(1, keepdims=True)).astype(np.float32))
 
 
@@ -93,29 +106,83 @@ class LanguageModel:
         return np.concatenate(best), np.concatenate(share)
 
 
-def fit(texts: pa.Array, lang: np.ndarray) -> LanguageModel:
-    languages, code = np.unique(lang.astype(str), return_inverse=True)
-    words, spoken, grams = [], [], {n: ([], []) for n in ORDERS}
-    for block in word_blocks(texts, NON_LETTERS):
-        own = code[block.row + block.first_row]
-        words.append(block.hash)
-        spoken.append(own)
-        for n, (hashes, of) in grams.items():
-            h, word = ngrams(block, np.arange(len(own)), n)
-            hashes.append(h)
-            of.append(own[word])
-    count = lambda h, of, least: Frequencies.count(
-        np.concatenate(h or [np.zeros(0, np.uint64)]), np.concatenate(of or [np.zeros(0, int)]), len(languages), least
-    )
-    return LanguageModel(list(map(str, languages)), count(words, spoken, 2), {n: count(*x, 3) for n, x in grams.items()})
-
-
-def train_language(known: DataFrame, max_rows: int = 20_000, max_bytes: int = 3 << 20) -> LanguageModel:
-    """Fit on a bounded sample of the rows (text, lang); rows without a language or text are left out."""
-    rows = bounded_sample(known.filter("lang is not null"), "lang", max_rows, max_bytes)
-    got = rows.select("text", "lang").toArrow()
-    text = got["text"].combine_chunks() if len(got) else pa.array([], pa.string())
-    return fit(text, np.array(got["lang"].to_pylist(), object))
+def summed(h: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each distinct hash and the sum of its n."""
+    order = np.argsort(h)
+    h, n = h[order], n[order]
+    first = np.flatnonzero(np.concatenate(([True], h[1:] != h[:-1]))) if len(h) else np.zeros(0, int)
+    return h[first], np.add.reduceat(n, first) if len(h) else n
+
+
+def occurrences(known: DataFrame, languages: list[str]) -> DataFrame:
+    """Rows (size, hash, language, n) of all words (size 0) and n-grams (size: their bytes) of all texts."""
+    code = {name: k for k, name in enumerate(languages)}
+
+    def flush(held: dict[tuple[int, int], list]) -> Iterator[pa.RecordBatch]:
+        for (size, language), parts in held.items():
+            h, n = summed(*map(np.concatenate, zip(*parts)))
+            for at in range(0, len(h), 100_000):
+                part = h[at : at + 100_000].view(np.int64)
+                columns = np.full(len(part), size), part, np.full(len(part), language), n[at : at + 100_000]
+                yield pa.RecordBatch.from_arrays(list(map(pa.array, columns)), ["size", "hash", "language", "n"])
+        held.clear()
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, waiting = defaultdict(list), 0
+        for batch in batches:
+            own = np.array([code[x] for x in batch.column(1).to_pylist()], int)
+            for block in word_blocks(batch.column(0), NON_LETTERS):
+                spoken, h = own[block.row + block.first_row], block.hash
+                for language in np.unique(spoken):
+                    at = np.flatnonzero(spoken == language)
+                    _, first, same = np.unique(h[at], return_index=True, return_inverse=True)
+                    words, times = at[first], np.bincount(same)
+                    held[0, language].append((h[words], times))
+                    for size in ORDERS:
+                        gram, word = ngrams(block, words, size)
+                        held[size, language].append(summed(gram, times[word]))
+                    waiting += sum(len(held[size, language][-1][0]) for size in (0, *ORDERS))
+                if waiting > HELD_COUNTS:
+                    yield from flush(held)
+                    waiting = 0
+        yield from flush(held)
+
+    rows = known.select("text", "lang").mapInArrow(count, "size long, hash long, language long, n long")
+    return rows.groupBy("size", "hash", "language").agg(F.sum("n").alias("n"))
+
+
+def train_language(known: DataFrame) -> LanguageModel:
+    """Count the words and n-grams of all rows (text, lang); rows without a language or text are left out.
+
+    Only those most frequent in some language reach the model, as many for a rare language as for others.
+    """
+    known = known.filter("lang is not null and text is not null")
+    languages = sorted(r["lang"] for r in known.select("lang").distinct().collect())
+    if not languages:
+        return LanguageModel([], Frequencies(np.zeros(0, np.uint64), np.zeros((0, 0), np.float32)), {})
+    counts = occurrences(known, languages).persist(StorageLevel.DISK_ONLY)
+    step = F.floor(F.log2("n") * 8)
+    steps = counts.groupBy("size", "language", step.alias("step")).agg(F.count("*").alias("hashes"), F.sum("n").alias("n")).collect()
+    total = np.zeros((1 + max(ORDERS), len(languages)))
+    limit = max(1, min(MOST_FREQUENT, MODEL_CELLS // len(languages) ** 2))
+    room, share = defaultdict(lambda: limit), []
+    for r in sorted(steps, key=lambda r: -r["step"]):
+        kind = r["size"], r["language"]
+        total[kind] += r["n"]
+        share.append((*kind, r["step"], min(1.0, room[kind] / r["hashes"])))
+        room[kind] = max(0, room[kind] - r["hashes"])
+    shares = known.sparkSession.createDataFrame(share, "size long, language long, step long, share double")
+    frequent = counts.withColumn("step", step).join(F.broadcast(shares), ["size", "language", "step"])
+    frequent = frequent.filter(F.pmod("hash", F.lit(1 << 20)) < F.col("share") * (1 << 20)).select("size", "hash").distinct()
+    got = counts.join(frequent, ["size", "hash"]).select("size", "hash", "language", "n").toArrow()
+    counts.unpersist()
+    size, h, language, n = (got[name].to_numpy() for name in got.column_names)
+
+    def frequencies(of: int, least: int) -> Frequencies:
+        own = size == of
+        return Frequencies.of(h[own].view(np.uint64), language[own], n[own], total[of], least)
+
+    return LanguageModel(languages, frequencies(0, 2), {k: frequencies(k, 3) for k in ORDERS})
 
 
 def predicted_language(model: LanguageModel, text: str = "text") -> Column:
