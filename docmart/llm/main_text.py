@@ -10,7 +10,8 @@ class name marks as something other than the article (menus, forms, adverts, com
 from __future__ import annotations
 
 import re
-from dataclasses import dataclass, field
+from collections.abc import Iterator
+from dataclasses import dataclass
 from html import unescape
 
 import pyarrow as pa
@@ -36,13 +37,47 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 #: Elements that a new one of the same group ends when their own end tag is missing.
 SIBLINGS = {t: frozenset(g.split()) for g in ("li", "dt dd", "td th", "option", "p") for t in g.split()} | {"tr": frozenset(("td", "th", "tr"))}
 OTHER = frozenset("nav footer aside form button dialog menu fieldset head object canvas".split())
-#: Parts of class names, ids and roles that mark something other than the article.
-OTHER_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|sponsor(?:ed)?|promo|banner|nav|navbar|navigation|menu|breadcrumbs?|sidebar|footer|masthead|"
+_OTHER = (
+    r"(?:ads?|adverts?|advertisement|sponsor(?:ed)?|promo|banner|nav|navbar|navigation|menu|breadcrumbs?|sidebar|footer|masthead|"
     r"cookies?|consent|gdpr|notice|alert|popup|modal|newsletter|subscribe|signup|login|search|share|sharing|social|related|"
-    r"recommended|comments?|disqus|respond|replies|pagination|pager|widget|toolbar|complementary|contentinfo)(?=$|[\s_-])",
-    re.IGNORECASE,
+    r"recommended|comments?|disqus|respond|replies|pagination|pager|widget|toolbar|complementary|contentinfo)"
 )
+_GROUP = r"(?:list|section|area|box|form|links?|buttons?|icons?|posts?|articles?|items?|bar|container|wrapper|\d+)"
+#: Class names, ids and roles that say as a whole that an element is something other than the article.
+OTHER_NAMES = re.compile(rf"(?:^|\s){_OTHER}(?:[_-]+(?:{_OTHER}|{_GROUP}))*(?=$|\s)", re.IGNORECASE)
+#: Names that only mention such a thing; the element's own text decides.
+DOUBTFUL_NAMES = re.compile(rf"(?:^|[\s_-]){_OTHER}(?=$|[\s_-])", re.IGNORECASE)
+#: Lists that can hold an article element for each entry.
+ENTRIES = re.compile(r"(?:^|\s)(?:comments?|disqus|respond|replies|related|recommended)(?=$|[\s_-])", re.IGNORECASE)
+ARTICLE = ("article", "main")
+
+
+@dataclass(eq=False)
+class Element:
+    """An open element. other: HTML marks it as not the article; named: its name does."""
+
+    tag: str
+    path: str
+    parent: Element | None = None
+    other: bool = False
+    named: bool = False
+    doubtful: bool = False
+    entries: bool = False
+
+    def up(self) -> Iterator[Element]:
+        """The element and all around it."""
+        element = self
+        while element:
+            yield element
+            element = element.parent
+
+
+@dataclass
+class Block:
+    element: Element
+    words: str
+    letters: int  # outside links
+    marks: int
 
 
 @dataclass
@@ -55,34 +90,27 @@ class Path:
     marks: int = 0
 
 
-@dataclass
-class Page:
-    paths: dict[str, Path] = field(default_factory=dict)
-    blocks: list[tuple[str, str]] = field(default_factory=list)
-
+def parse(html: str) -> list[Block]:
+    """The page's blocks of text in order; text outside the article is left out.
 
-def parse(html: str) -> Page:
-    """The page's blocks of text in order, each with its path; text outside the article is left out."""
-    page, open_, text = Page(), [("", "", False)], []  # open elements: tag, path, other than the article
-    linked = 0
+    A name never rules out an article or main element, nor what holds one. Only comments and related
+    articles after the page's first article stay out, although each may be an article element.
+    """
+    blocks, open_, text = [], [Element("", "")], []
+    linked, found = 0, False
 
     def close_block() -> None:
         nonlocal linked
         words = " ".join("".join(text).split())
         if words:
-            path = open_[-1][1]
-            found = page.paths.setdefault(path, Path(path.rpartition("/")[0]))
-            found.elements += 1
-            found.letters += max(0, len(words) - linked)
-            found.marks += len(PUNCTUATION.findall(words))
-            page.blocks.append((path, words))
+            blocks.append(Block(open_[-1], words, max(0, len(words) - linked), len(PUNCTUATION.findall(words))))
         text.clear()
         linked = 0
 
     in_link = False
     for m in TOKEN.finditer(html):
         if m["text"]:
-            if not open_[-1][2]:
+            if not open_[-1].other:
                 text.append(unescape(m["text"]))
                 linked += len(text[-1]) * in_link
             continue
@@ -98,41 +126,57 @@ def parse(html: str) -> Page:
         close_block()
         in_link = False
         if m["end"]:
-            at = max((k for k, x in enumerate(open_) if x[0] == tag), default=0)
+            at = max((k for k, x in enumerate(open_) if x.tag == tag), default=0)
             if at:
                 del open_[at:]
         elif tag not in VOID:
             ended = SIBLINGS.get(tag, SIBLINGS["p"])
-            while open_[-1][0] in ended:
+            while open_[-1].tag in ended:
                 open_.pop()
-            names = " ".join(x for found in NAMES.findall(m["rest"]) for x in found if x) if m["rest"] else ""
-            inside = any(x[0] in ("article", "main") for x in open_)
-            other = open_[-1][2] or tag in OTHER or tag == "header" and not inside
-            other = other or bool(names and OTHER_NAMES.search(names)) or bool(m["rest"] and HIDDEN.search(m["rest"]))
-            if not m["rest"].rstrip().endswith("/") or tag not in ("path", "circle"):
-                open_.append((tag, f"{open_[-1][1]}/{tag}" + f".{names}" * bool(names), other and tag not in ("html", "body")))
+            around, rest = open_[-1], m["rest"]
+            names = " ".join(x for pair in NAMES.findall(rest) for x in pair if x) if rest else ""
+            other = around.other or tag in OTHER or tag == "header" and not any(x.tag in ARTICLE for x in open_)
+            other = other or bool(rest and HIDDEN.search(rest))
+            element = Element(tag, f"{around.path}/{tag}" + f".{names.replace('/', '|')}" * bool(names), around, other)
+            if tag in ("html", "body"):
+                element.other = False
+            elif tag in ARTICLE:
+                if not other:
+                    for x in open_:
+                        x.named = x.named and x.entries
+                    found = True
+            elif names and DOUBTFUL_NAMES.search(names):
+                element.named, element.doubtful = bool(OTHER_NAMES.search(names)), True
+                element.entries = found and bool(ENTRIES.search(names))
+            if not rest.rstrip().endswith("/") or tag not in ("path", "circle"):
+                open_.append(element)
     close_block()
-    return page
+    return [b for b in blocks if not any(x.named for x in b.element.up())]
 
 
 def main_text(html: str | None) -> str:
     """The article's blocks joined by one space; empty for NULL and for pages without text."""
-    page = parse(html or "")
+    blocks, paths = parse(html or ""), {}
+    for b in blocks:
+        path = paths.setdefault(b.element.path, Path(b.element.path.rpartition("/")[0]))
+        path.elements += 1
+        path.letters += b.letters
+        path.marks += b.marks
     beside: dict[str, list[int]] = {}
-    for path in page.paths.values():
+    for path in paths.values():
         total = beside.setdefault(path.parent, [0, 0, 0])
         for k, n in enumerate((path.elements, path.letters, path.marks)):
             total[k] += n
     fused = {parent: letters / n * (1 + marks / n) for parent, (n, letters, marks) in beside.items()}
     score = {}
-    for name, path in page.paths.items():
+    for name, path in paths.items():
         score[name] = path.letters / path.elements * (1 + path.marks / path.elements)
         parent, part = path.parent, 1.0
         while parent and path.letters:
             score[name] = max(score[name], part * fused.get(parent, 0))
             parent, part = parent.rpartition("/")[0], part / 2
     least = SHARE * max(score.values(), default=0)
-    return " ".join(words for path, words in page.blocks if score[path] >= least)
+    return " ".join(b.words for b in blocks if score[b.element.path] >= least)
 
 
 def extracted_text(html: str = "html") -> Column:
