@@ -3,8 +3,10 @@
 Each piece of text belongs to the path of block elements that leads to it. Articles put much text
 and many punctuation marks on few paths, menus put single words on others. For each path the text
 and the punctuation per element are measured, fused into one score, smoothed with the paths beside
-it and, ever less, with those beside its ancestors, and compared with the page's best path. Elements that HTML itself or their
-class name marks as something other than the article (menus, forms, adverts, comments) never count.
+it and, ever less, with those beside its ancestors, and compared with the page's best path. Paths that
+come near it show where the article stands, and all that stands there belongs to it: tables, nested
+lists and linked headings, too. Elements that HTML itself or their class name marks as something other
+than the article (menus, forms, adverts, comments) never count.
 """
 
 from __future__ import annotations
@@ -18,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-#: Paths with at least this share of the best path's score are the article.
+#: Paths with at least this share of the best path's score are of the article.
 SHARE = 0.1
 
 TOKEN = re.compile(
@@ -50,6 +52,10 @@ DOUBTFUL_NAMES = re.compile(rf"(?:^|[\s_-]){_OTHER}(?=$|[\s_-])", re.IGNORECASE)
 #: Lists that can hold an article element for each entry.
 ENTRIES = re.compile(r"(?:^|\s)(?:comments?|disqus|respond|replies|related|recommended)(?=$|[\s_-])", re.IGNORECASE)
 ARTICLE = ("article", "main")
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+#: Elements that hold a part of a text; what is around them holds the text.
+PIECES = HEADINGS | frozenset("p li ul ol dl dt dd table caption thead tbody tfoot tr td th blockquote pre figure figcaption address".split())
+ROOTS = frozenset(("", "html", "body"))
 
 
 @dataclass(eq=False)
@@ -154,6 +160,19 @@ def parse(html: str) -> list[Block]:
     return [b for b in blocks if not any(x.named for x in b.element.up())]
 
 
+def container(element: Element) -> Element:
+    """What holds the article, judged by a piece of it: the article or main element around it, else the
+    nearest element that can hold several pieces. Neither lies beyond an element with a doubtful name."""
+    for x in element.up():
+        if x.tag in ARTICLE:
+            return x
+        if x.doubtful:
+            break
+    while element.tag in PIECES and not element.doubtful:
+        element = element.parent
+    return element
+
+
 def main_text(html: str | None) -> str:
     """The article's blocks joined by one space; empty for NULL and for pages without text."""
     blocks, paths = parse(html or ""), {}
@@ -168,15 +187,32 @@ def main_text(html: str | None) -> str:
         for k, n in enumerate((path.elements, path.letters, path.marks)):
             total[k] += n
     fused = {parent: letters / n * (1 + marks / n) for parent, (n, letters, marks) in beside.items()}
+    own = {name: path.letters / path.elements * (1 + path.marks / path.elements) for name, path in paths.items()}
     score = {}
     for name, path in paths.items():
-        score[name] = path.letters / path.elements * (1 + path.marks / path.elements)
+        score[name] = own[name]
         parent, part = path.parent, 1.0
         while parent and path.letters:
             score[name] = max(score[name], part * fused.get(parent, 0))
             parent, part = parent.rpartition("/")[0], part / 2
     least = SHARE * max(score.values(), default=0)
-    return " ".join(b.words for b in blocks if score[b.element.path] >= least)
+    articles = {container(b.element) for b in blocks if own[b.element.path] >= least > 0}
+
+    def belongs(b: Block) -> bool:
+        """Whether the block lies in what holds the article, or its path speaks for it.
+
+        A body can hold all the rest of the page, too: there, only pieces right in it belong, but no menus.
+        """
+        loose = b.letters > 0 or b.element.tag in HEADINGS
+        for x in b.element.up():
+            if x in articles and (loose or x.tag not in ROOTS):
+                return True
+            if x.doubtful:
+                return own[b.element.path] >= least
+            loose = loose and x.tag in PIECES
+        return score[b.element.path] >= least
+
+    return " ".join(b.words for b in blocks if belongs(b))
 
 
 def extracted_text(html: str = "html") -> Column:
