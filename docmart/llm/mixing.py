@@ -8,7 +8,7 @@ depth and by how much the context has seen, and a last table corrects what remai
 slot, known words share by their counts; a word never seen is spelled in bytes, whose bits are mixed
 in the same way from the one to four bytes before.
 
-All counts cover the whole training corpus. Only weights are fitted on a bounded sample, online.
+All counts cover the whole training corpus, and so do the examples that the weights are fitted to.
 """
 
 from __future__ import annotations
@@ -31,7 +31,7 @@ STATES = ANCHORS + 1
 HELD_WORDS = 200_000  # words whose counts every executor holds; the others are joined
 DISCOUNT = 0.5
 ORDERS, CELLS = 4, 1 << 17
-SAMPLE_TOKENS, SAMPLE_WORDS = 200_000, 20_000
+STEPS = 5  # passes over all examples to fit a mixer
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 GAP = r"[\x20\x09-\x0D]+"
 
@@ -42,25 +42,54 @@ def log_odds(ones: np.ndarray, total: np.ndarray) -> np.ndarray:
 
 
 class Mixer:
-    """Weights for a few predictors, one set for each gate, learned one small batch after another."""
+    """Weights for a few predictors, one set for each gate, fitted by Newton's method.
+
+    A step needs only sums over all examples, so any number of tasks can add up their shares.
+    """
 
     def __init__(self, predictors: int, gates: int):
         self.weights = np.full((gates, predictors), 1.0 / predictors, np.float32)
         self.refined = np.zeros((gates, 17), np.float32)  # correction by mixed log odds, -8 to 8
 
+    @property
+    def sums(self) -> int:
+        """Length of what examples returns."""
+        gates, k = self.weights.shape
+        return gates * (k + k * k + 2 * 17)
+
     def odds(self, inputs: np.ndarray, gate: np.ndarray) -> np.ndarray:
         """Mixed log odds; predictors are on the last axis of inputs."""
         z = np.clip((inputs * self.weights[gate]).sum(-1), -8, 8)
         return z + self.refined[gate, np.rint(z).astype(np.int64) + 8]
 
-    def learn(self, inputs: np.ndarray, gate: np.ndarray, bit: np.ndarray, rate: float = 0.02, batch: int = 4096) -> None:
-        for at in range(0, len(bit), batch):
-            x, g, y = inputs[at : at + batch], gate[at : at + batch], bit[at : at + batch]
-            error = y - 1 / (1 + np.exp(-self.odds(x, g)))
-            count = np.bincount(g, minlength=len(self.weights))[g]
-            z = np.rint(np.clip((x * self.weights[g]).sum(-1), -8, 8)).astype(np.int64) + 8
-            np.add.at(self.weights, g, rate * (error / count)[:, None] * x)
-            np.add.at(self.refined, (g, z), rate * error / count)
+    def examples(self, inputs: np.ndarray, gate: np.ndarray, bit: np.ndarray, times: np.ndarray | float = 1.0) -> np.ndarray:
+        """Slopes and curvatures of the coding cost of bits that each occur so many times."""
+        gates, k = self.weights.shape
+        z = np.clip((inputs * self.weights[gate]).sum(-1), -8, 8)
+        p = 1 / (1 + np.exp(-z.astype(float)))
+        slope, curve = times * (bit - p), times * p * (1 - p)
+        parts = [np.bincount(gate, slope * inputs[:, i], gates) for i in range(k)]
+        for i in range(k):
+            bent = curve * inputs[:, i]
+            parts += [np.bincount(gate, bent * inputs[:, j], gates) for j in range(k)]
+        place = gate * 17 + np.rint(z).astype(np.int64) + 8
+        return np.concatenate([*parts, np.bincount(place, slope, gates * 17), np.bincount(place, curve, gates * 17)])
+
+    def step(self, sums: np.ndarray, last: bool) -> None:
+        """Move the weights by the sums of all examples; the last step sets the corrections instead.
+
+        Gates without examples stay as they are.
+        """
+        gates, k = self.weights.shape
+        slope, curve, *bins = np.split(sums, np.cumsum([gates * k, gates * k * k, gates * 17]))
+        used = bins[1].reshape(gates, 17).any(1)
+        if last:
+            self.refined[used] = np.clip(bins[0] / (bins[1] + 10), -1, 1).reshape(gates, 17)[used].round(4)
+            return
+        slope = slope.reshape(k, gates).T - (self.weights - 1 / k)
+        curve = curve.reshape(k, k, gates).transpose(2, 0, 1) + np.eye(k)
+        move = np.linalg.solve(curve, slope[..., None])[..., 0]
+        self.weights[used] = (self.weights + np.clip(move, -0.5, 0.5))[used].round(4)
 
 
 def log10_bits(odds: np.ndarray, bit: np.ndarray) -> np.ndarray:
@@ -108,25 +137,40 @@ class SlotModel:
     def __init__(self, last: np.ndarray, earlier: np.ndarray):
         """last, earlier: how often each slot follows each state, state x slot."""
         trees = [last.sum(0, keepdims=True), last, earlier]
-        self.inputs, self.gates = [], []
+        self.inputs, self.gates, self.nodes = [], [], []
         for depth in range(DEPTH):
             nodes = [t.reshape(len(t), 2 << depth, -1).sum(2) for t in trees]
             total = [n[:, ::2] + n[:, 1::2] for n in nodes]
-            self.inputs.append([log_odds(n[:, 1::2], t) for n, t in zip(nodes, total)])
-            self.gates.append(depth * 4 + np.digitize(total[1], [4, 64, 1024]))
+            self.nodes.append([(n[:, 1::2], t) for n, t in zip(nodes, total)])
+            self.inputs.append([log_odds(*n) for n in self.nodes[-1]])
+            self.gates.append(self.gate(depth, total[1]))
         self.mixer = Mixer(3, DEPTH * 4)
 
+    @staticmethod
+    def gate(depth: int, seen: np.ndarray) -> np.ndarray:
+        return depth * 4 + np.digitize(seen, [4, 64, 1024])
+
     def at(self, depth: int, last: np.ndarray, earlier: np.ndarray, node: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         any_, one, two = self.inputs[depth]
         shape = np.broadcast_shapes(last.shape, earlier.shape, node.shape)
         parts = [np.broadcast_to(x, shape) for x in (any_[0, node], one[last, node], two[earlier, node])]
         return np.stack(parts, -1), np.broadcast_to(self.gates[depth][last, node], shape)
 
-    def learn(self, last: np.ndarray, earlier: np.ndarray, slot: np.ndarray) -> None:
-        for _ in range(2):
-            for depth in range(DEPTH):
-                inputs, gate = self.at(depth, last, earlier, slot >> (DEPTH - depth))
-                self.mixer.learn(inputs, gate, slot >> (DEPTH - depth - 1) & 1)
+    def learn(self, follow: np.ndarray) -> None:
+        """Fit the weights to all tokens. follow: how often each slot follows each pair of anchors.
+
+        A token is predicted from the counts of all others, as a new text's tokens are.
+        """
+        for depth in range(DEPTH):
+            times = follow.reshape(STATES, STATES, 2 << depth, -1).sum(3)
+            last, earlier, child = np.nonzero(times)
+            node, bit = child >> 1, child & 1
+            at = [(np.zeros_like(last), node), (last, node), (earlier, node)]
+            inputs = [log_odds(ones[i] - bit, total[i] - 1) for i, (ones, total) in zip(at, self.nodes[depth])]
+            gate = self.gate(depth, self.nodes[depth][1][1][last, node] - 1)
+            examples = np.stack(inputs, -1), gate, bit, times[last, earlier, child]
+            for step in range(STEPS):
+                self.mixer.step(self.mixer.examples(*examples), step == STEPS - 1)
 
     def costs(self) -> np.ndarray:
         """Log10 probability of each slot: last anchor x anchor before x slot."""
@@ -143,54 +187,65 @@ class SlotModel:
 # -- Spelling ---------------------------------------------------------------------------------
 
 
-def spelled(block: WordBlock) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Every bit of every word with a closing space: word, bit, and its cell in each order's table."""
+def letters(block: WordBlock) -> tuple[np.ndarray, np.ndarray]:
+    """Every byte of every word with a closing space: its word, and itself with the four bytes before it."""
     length = block.end - block.start + 1
     word = np.repeat(np.arange(len(length)), length)
     place = np.arange(len(word)) - np.repeat(np.cumsum(length) - length, length)
     at = block.start[word] + place
     data = np.where(place == length[word] - 1, 32, np.append(block.data, 32)[at])
     data = np.where((data >= 65) & (data <= 90), data + 32, data).astype(np.uint64)
-    context, cells = np.zeros(len(word), np.uint64), []
-    prefix = [(data | np.uint64(256)) >> np.uint64(8 - k) for k in range(8)]
+    run = data.copy()
     for order in range(1, ORDERS + 1):
         back = np.where(place >= order, np.concatenate((np.zeros(order, np.uint64), data))[: len(data)], np.uint64(0))
-        context = context * np.uint64(257) + back + np.uint64(1)
+        run |= back << np.uint64(8 * order)
+    return word, run
+
+
+def bits(run: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The eight bits of each byte, and each one's cell in every order's table."""
+    data, context, cells = run & np.uint64(255), np.zeros(len(run), np.uint64), []
+    prefix = [(data | np.uint64(256)) >> np.uint64(8 - k) for k in range(8)]
+    for order in range(1, ORDERS + 1):
+        context = context * np.uint64(257) + (run >> np.uint64(8 * order) & np.uint64(255)) + np.uint64(1)
         base = mix(context)
         cells.append(np.stack([mix(base + p) % np.uint64(CELLS) for p in prefix], 1).astype(np.int64) + (order - 1) * CELLS)
     bit = np.stack([data >> np.uint64(7 - k) & np.uint64(1) for k in range(8)], 1).astype(np.int64)
-    return np.repeat(word, 8), bit.ravel(), np.stack(cells, -1).reshape(-1, ORDERS)
+    return bit.ravel(), np.stack(cells, -1).reshape(-1, ORDERS)
 
 
 class SpellingModel:
     def __init__(self, zeros: np.ndarray, ones: np.ndarray):
-        self.inputs, self.total = log_odds(ones, zeros + ones), zeros + ones
+        self.ones, self.total = ones, zeros + ones
+        self.inputs = log_odds(ones, self.total)
         self.mixer = Mixer(ORDERS, 16)
 
-    def gate(self, cells: np.ndarray) -> np.ndarray:
-        return (self.total[cells[:, 2:]] > 2).sum(1) * 4 + (self.total[cells[:, 3]] > 30) * 2 + (self.total[cells[:, 2]] > 30)
+    def gate(self, total: np.ndarray) -> np.ndarray:
+        return (total[:, 2:] > 2).sum(1) * 4 + (total[:, 3] > 30) * 2 + (total[:, 2] > 30)
 
-    def learn(self, words: pa.Array) -> None:
-        for block in word_blocks(words, block_bytes=1 << 16):
-            _, bit, cells = spelled(block)
-            self.mixer.learn(self.inputs[cells], self.gate(cells), bit)
+    def examples(self, run: np.ndarray, times: np.ndarray) -> np.ndarray:
+        """Share of bytes that occur so many times in the sums of a step; a bit is predicted from all others' counts."""
+        bit, cells = bits(run)
+        total = self.total[cells] - 1
+        return self.mixer.examples(log_odds(self.ones[cells] - bit[:, None], total), self.gate(total), bit, np.repeat(times, 8))
 
     def cost(self, block: WordBlock) -> np.ndarray:
         """Log10 probability of each word's spelling."""
         if not len(block.start):
             return np.zeros(0)
-        word, bit, cells = spelled(block)
-        return np.bincount(word, log10_bits(self.mixer.odds(self.inputs[cells], self.gate(cells)), bit > 0), len(block.start))
+        word, run = letters(block)
+        bit, cells = bits(run)
+        return np.bincount(np.repeat(word, 8), log10_bits(self.mixer.odds(self.inputs[cells], self.gate(self.total[cells])), bit > 0), len(block.start))
 
 
 # -- Spark jobs -------------------------------------------------------------------------------
 
 
-def cell_counts(rows: DataFrame, count, cells: int) -> np.ndarray:
-    """Sum over all tasks of count(batch), a vector of cells counts; one row per used cell and task moves."""
+def cell_sums(rows: DataFrame, count, cells: int, kind: type = np.int64) -> np.ndarray:
+    """Sum over all tasks of count(batch), a vector of cells numbers; one row per used cell and task moves."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(cells, np.int64)
+        total = np.zeros(cells, kind)
         for batch in batches:
             total += count(batch)
         used = np.flatnonzero(total)
@@ -198,8 +253,9 @@ def cell_counts(rows: DataFrame, count, cells: int) -> np.ndarray:
             part = used[at : at + 100_000]
             yield pa.RecordBatch.from_arrays([pa.array(part), pa.array(total[part])], ["cell", "n"])
 
-    found = rows.mapInArrow(run, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
-    total = np.zeros(cells, np.int64)
+    schema = "cell long, n long" if kind is np.int64 else "cell long, n double"
+    found = rows.mapInArrow(run, schema).groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
+    total = np.zeros(cells, kind)
     total[found["cell"].to_numpy()] = found["n"].to_numpy()
     return total
 
@@ -263,40 +319,46 @@ def score_texts(spark: SparkSession, docs: DataFrame, scratch: str) -> DataFrame
     order = np.argsort(held_hashes[top])
     vocabulary = Vocabulary(held_hashes[top][order], order)
 
-    # How often slots follow anchors, over all training texts.
+    # How often slots follow pairs of anchors, over all training texts.
     def follow(batch: pa.RecordBatch) -> np.ndarray:
-        total = np.zeros(2 * STATES * SLOTS, np.int64)
+        found = [np.zeros(0, np.int64)]
         for block in word_blocks(batch.column(0)):
             _, last, earlier, slot = token_stream(block, vocabulary)
-            for k, state in enumerate((last, earlier)):
-                total += np.bincount((k * STATES + state) * SLOTS + slot, minlength=len(total))
-        return total
+            found.append((last * STATES + earlier) * SLOTS + slot)
+        return np.bincount(np.concatenate(found), minlength=STATES * STATES * SLOTS)
 
     training = docs.filter("training").select("text")
-    last, earlier = cell_counts(training, follow, 2 * STATES * SLOTS).reshape(2, STATES, SLOTS)
-    slots = SlotModel(last, earlier)
-    part = min(1.0, SAMPLE_TOKENS / max(size.tokens, 1))
-    place = F.pmod(F.xxhash64("text", F.lit("mixing")), F.lit(1 << 30)) / float(1 << 30)
-    sample = training.filter(F.octet_length("text") < 100_000).filter(place < part).toArrow()["text"]
-    for block in word_blocks(sample.combine_chunks() if len(sample) else pa.array([], pa.string())):
-        slots.learn(*token_stream(block, vocabulary)[1:])
+    followed = cell_sums(training, follow, STATES * STATES * SLOTS).reshape(STATES, STATES, SLOTS)
+    slots = SlotModel(followed.sum(1), followed.sum(0))
+    slots.learn(followed)
     costs = slots.costs()
 
-    # Spelling of words, from all distinct training words that are not held.
-    rare = counted.filter("times > 0").select("word")
-
-    def spell(batch: pa.RecordBatch) -> np.ndarray:
-        total = np.zeros(2 * ORDERS * CELLS, np.int64)
-        for block in word_blocks(batch.column(0), block_bytes=1 << 17):
-            _, bit, cells = spelled(block)
-            total += np.bincount((bit[:, None] * ORDERS * CELLS + cells).ravel(), minlength=len(total))
-        return total
-
-    spelling = SpellingModel(*cell_counts(rare, spell, 2 * ORDERS * CELLS).reshape(2, -1))
-    part = min(1.0, SAMPLE_WORDS / max(size.distinct, 1))
-    place = F.pmod(F.xxhash64("word"), F.lit(1 << 30)) / float(1 << 30)
-    sample = rare.filter(F.octet_length("word") < 1_000).filter(place < part).toArrow()["word"]
-    spelling.learn(sample.combine_chunks() if len(sample) else pa.array([], pa.string()))
+    # Spelling of words, from all distinct training words: how often each byte follows each four.
+    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [letters(block)[1] for block in word_blocks(batch.column(0))]
+            run, times = np.unique(np.concatenate(found or [np.zeros(0, np.uint64)]), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(run.view(np.int64)), pa.array(times)], ["run", "times"])
+
+    runs = counted.filter("times > 0").select("word").mapInArrow(spell, "run long, times long")
+    runs = stored(runs.groupBy("run").agg(F.sum("times").alias("times")), "spelling")
+
+    def over_runs(count, cells: int, kind: type) -> np.ndarray:
+        """Sum of count(run, times) over all runs."""
+
+        def part(batch: pa.RecordBatch) -> np.ndarray:
+            return count(batch.column(0).to_numpy().view(np.uint64), batch.column(1).to_numpy())
+
+        return cell_sums(runs, part, cells, kind)
+
+    def seen(run: np.ndarray, times: np.ndarray) -> np.ndarray:
+        bit, cells = bits(run)
+        cells = (bit[:, None] * ORDERS * CELLS + cells).ravel()
+        return np.bincount(cells, np.repeat(times, 8 * ORDERS), 2 * ORDERS * CELLS).astype(np.int64)
+
+    spelling = SpellingModel(*over_runs(seen, 2 * ORDERS * CELLS, np.int64).reshape(2, -1))
+    for step in range(STEPS):
+        spelling.mixer.step(over_runs(spelling.examples, spelling.mixer.sums, np.float64), step == STEPS - 1)
 
     # What each word costs inside its slot.
     def slot_of(words: pa.Array) -> pa.Array:
