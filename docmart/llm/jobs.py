@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docmart.llm import decontamination, exact, mixing, near, packing
+from docmart.llm import decontamination, exact, importance, mixing, near, packing, rules
 from docmart.llm.language import predicted_language, train_language
 from docmart.llm.main_text import extracted_text
 from docmart.llm.quality import CUT, quality_score, train_quality
@@ -110,3 +110,16 @@ def score_probability(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents").select("doc_id", "text", (~held_out).alias("training"))
     scored = mixing.score_texts(spark, docs, run_dir(spark, "text-probability"))
     return scored.select("doc_id", (~F.col("training")).alias("held_out"), *scored.columns[2:])
+
+
+def draw_target_like(spark: SparkSession, folder: str, seed: int = 2024) -> DataFrame:
+    """Weight of every document towards the benchmark, and the rank of the tenth drawn by it."""
+    docs, target = read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark")
+    drawn = importance.resample(spark, docs, target, run_dir(spark, "importance"), seed=seed)
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def apply_quality_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts of every document and whether it passes the quality rules."""
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    return rules.judged(read_table(spark, folder, "documents")).select("doc_id", *counts, "base_failed", "kept")
