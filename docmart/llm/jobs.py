@@ -25,8 +25,7 @@ def score_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality of every document, learned from the labelled ones outside the held-out fifth."""
     docs = read_table(spark, folder, "documents")
     held_out = remainder(F.col("doc_id"), 5) == 0
-    labelled = docs.filter(~held_out).select("doc_id", "text").join(read_table(spark, folder, "labels"), "doc_id")
-    model = train_quality(labelled)
+    model = train_quality(docs.filter(~held_out), read_table(spark, folder, "labels"))
     scored = docs.select("doc_id", held_out.alias("held_out"), quality_score(model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= CUT).cast("int"))
 
@@ -86,8 +85,7 @@ def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of every document, learned from the labelled ones outside the held-out quarter."""
     docs = read_table(spark, folder, "documents")
     held_out = remainder(F.col("doc_id"), 4) == 2
-    labelled = docs.filter(~held_out).select("doc_id", "text").join(read_table(spark, folder, "labels"), "doc_id")
-    model = train_toxicity(labelled)
+    model = train_toxicity(docs.filter(~held_out), read_table(spark, folder, "labels"))
     scored = docs.select("doc_id", held_out.alias("held_out"), toxicity_score(model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= CUT).cast("int"))
 

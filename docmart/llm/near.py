@@ -13,7 +13,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from contextlib import contextmanager
 
 import numpy as np
@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from docmart.llm.components import connected
-from docmart.llm.words import WordBlock, mix, word_blocks
+from docmart.llm.words import WordBlock, mix, released, word_blocks
 
 SHINGLE = 5
 #: Similar: SIMILAR * size of the union <= 100 * size of the intersection.
@@ -49,17 +49,6 @@ def small_batches(spark: SparkSession) -> Iterator[None]:
             spark.conf.set(name, value)
 
 
-def released(work: Callable) -> Callable:
-    """work on one table or column; what it freed goes back to the system, as Python workers outlive their tasks."""
-
-    def run(content):
-        result = work(content)
-        pa.system_memory_pool().release_unused()
-        return result
-
-    return run
-
-
 def shingles(block: WordBlock) -> tuple[np.ndarray, np.ndarray]:
     """Distinct shingles of each text and their text's row, ordered by row, then shingle.
 

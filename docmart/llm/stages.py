@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,10 +17,17 @@ from docmart.sources.tables import read_table
 SEQUENCE_TOKENS = 2048
 
 
+def kept_rows(docs: DataFrame, choose: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The rows of docs that choose() keeps. It sees all columns but doc_id and text as one, so no name can clash."""
+    others = [c for c in docs.columns if c not in ("doc_id", "text")]
+    packed = F.struct(F.lit(None).alias("none"), *[F.col(f"`{c}`").alias(f"c{i}") for i, c in enumerate(others)])
+    kept = choose(docs.select("doc_id", "text", packed.alias("other_columns")))
+    return kept.select(*[F.col(f"other_columns.c{others.index(c)}").alias(c) if c in others else c for c in docs.columns])
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop the documents that a classifier fitted on the labelled ones scores as toxic."""
-    labels = read_table(spark, folder, "labels").select("doc_id", "toxic")
-    model = train_toxicity(docs.select("doc_id", "text").join(labels, "doc_id"))
+    model = train_toxicity(docs, read_table(spark, folder, "labels"))
     return docs.filter(toxicity_score(model) < CUT)
 
 
@@ -27,18 +35,20 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> Data
     """Keep one document of each text, white space aside."""
     run = run_dir(spark, "exact-copies")
     index = exact.DigestIndex(spark, f"digests_{uuid.uuid4().hex}", f"{run}/index")
-    return exact.drop_copies(docs, exact.load_batch(docs, index, f"{run}/texts"))
+    loaded = exact.load_batch(docs.select("doc_id", "text"), index, f"{run}/texts")
+    return kept_rows(docs, lambda rows: exact.drop_copies(rows, loaded))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each group that word shingles link."""
-    return near.drop_near_copies(docs, near.near_copies(spark, docs, run_dir(spark, "near-copies")))
+    groups = near.near_copies(spark, docs.select("doc_id", "text"), run_dir(spark, "near-copies"))
+    return kept_rows(docs, lambda rows: near.drop_near_copies(rows, groups))
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop the documents that hold a passage of the benchmark."""
-    found = decontamination.find_contamination(docs, read_table(spark, folder, "benchmark"))
-    return decontamination.with_contamination(docs, found).filter("places is null").select(*docs.columns)
+    found = decontamination.find_contamination(docs.select("doc_id", "text"), read_table(spark, folder, "benchmark"))
+    return kept_rows(docs, lambda rows: decontamination.with_contamination(rows, found).filter("places is null"))
 
 
 def pack_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -7,7 +7,7 @@ on the process, the block or the letter case of A-Z.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cache
 
@@ -55,6 +55,17 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(32))
 
 
+def released(work: Callable) -> Callable:
+    """work on one table or column; what it freed goes back to the system, as Python workers outlive their tasks."""
+
+    def run(content):
+        result = work(content)
+        pa.system_memory_pool().release_unused()
+        return result
+
+    return run
+
+
 @dataclass
 class WordBlock:
     """The words of rows first_row .. first_row + rows of a batch."""
