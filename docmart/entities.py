@@ -76,7 +76,7 @@ SESSIONS = EntitySpec(
         ("actions", "array<string>"),
     ),
     short_text=("session_id", "user_id", "device"),
-    load_checked=("user_id", "device"),
+    load_checked=("session_id", "user_id", "device"),
     repaired_arrays=("pages_visited", "actions"),
 )
 
@@ -94,7 +94,7 @@ EVENTS = EntitySpec(
         ("details", "string"),
     ),
     short_text=("event_id", "event_type"),
-    load_checked=("event_type",),
+    load_checked=("event_id", "event_type",),
 )
 
 TICKETS = EntitySpec(
@@ -114,7 +114,7 @@ TICKETS = EntitySpec(
         ("updated_at", "timestamp_ntz"),
     ),
     short_text=("ticket_id", "user_id", "status", "issue_type"),
-    load_checked=("user_id", "status", "issue_type"),
+    load_checked=("ticket_id", "user_id", "status", "issue_type"),
     json_columns=("messages",),
     inbox_types={"messages": MESSAGE_TYPE},
 )
@@ -153,7 +153,7 @@ REVIEWS = EntitySpec(
         ("submitted_at", "timestamp_ntz"),
     ),
     short_text=("review_id", "user_id", "product_id", "moderation_status"),
-    load_checked=("user_id", "product_id", "moderation_status"),
+    load_checked=("review_id", "user_id", "product_id", "moderation_status"),
 )
 
 # Load order of a full replication run.

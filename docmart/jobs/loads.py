@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docmart.entities import ALL_ENTITIES, EVENTS, RECOMMENDATIONS, REVIEWS, SESSIONS, TICKETS, EntitySpec
-from docmart.jobs.common import open_warehouse, read_table
+from docmart.jobs.common import open_warehouse, read_table, table_path
+from docmart.operators.keyed import with_keys
 from docmart.operators.marts import USER_ACTIVITY_MART_SQL
 from docmart.plans import marts as mart_plans
 from docmart.plans.load import (
@@ -15,8 +16,11 @@ from docmart.plans.load import (
     STORE_LAYER,
     load_entity,
     outcomes_frame,
-    replay_runs,
+    publish_staged,
+    replay_runs_by_version,
     replicate_all as replicate_all_plan,
+    stage_first_versions,
+    store_table,
 )
 from docmart.session import run_dir
 from docmart.sources.landing import append_documents as append, read_documents
@@ -82,13 +86,13 @@ def drain_session_inbox(spark: SparkSession, folder: str, cutoff: int = 18) -> D
 def replay_session_runs(spark: SparkSession, folder: str) -> DataFrame:
     """Apply the session inbox run by run in batch_id order; invalid runs are skipped whole.
 
-    All runs are applied in one pass (see replay_runs) and published as one version; the
-    streaming load publishes one version per run instead.
+    Every accepted run is published as one table version. The documents of refused runs that broke a
+    rule are written to the run folder.
     """
     wh, run = open_warehouse(spark, folder, "replay-sessions")
-    table, rejected = replay_runs(SESSIONS, wh.read(STORE_LAYER, SESSIONS.name), wh.read(LANDING_LAYER, SESSIONS.inbox))
-    wh.publish(STORE_LAYER, SESSIONS.name, table)
-    rejected.write.parquet(f"{run}/rejected-runs")
+    for outcome in replay_runs_by_version(wh, SESSIONS, wh.read(LANDING_LAYER, SESSIONS.inbox), f"{run}/staging"):
+        if outcome.violations is not None:
+            outcome.violations.write.parquet(f"{run}/rejected/batch_id={outcome.batch_id}")
     return wh.read(STORE_LAYER, SESSIONS.name)
 
 
@@ -108,6 +112,36 @@ def load_tickets_then_support_mart(spark: SparkSession, folder: str) -> DataFram
     return wh.read(MART_LAYER, mart_plans.SUPPORT_EFFICIENCY_MART.name)
 
 
+def incremental_user_activity_mart(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the session inbox, then refresh the mart rows of the users it touched; refreshed marks them.
+
+    Touched are the users of the loaded rows and of the stored rows that these replace. A refused load
+    touches nobody.
+    """
+    wh, run = open_warehouse(spark, folder, "incremental-user-mart")
+    mart_plans.build_user_activity_mart(wh)
+    before = wh.read(STORE_LAYER, SESSIONS.name)
+    staged, stats = stage_first_versions(SESSIONS, wh.read(LANDING_LAYER, SESSIONS.inbox), f"{run}/staging")
+    touched = with_keys(before, staged, SESSIONS.key).select("user_id").union(staged.select("user_id")).distinct()
+    if publish_staged(wh, SESSIONS, staged, stats).version:
+        mart_plans.refresh_user_activity_mart(wh, touched)
+    else:
+        touched = touched.limit(0)
+    mart, users = wh.read(MART_LAYER, mart_plans.USER_ACTIVITY_MART.name), touched.select(F.col("user_id").alias("_user"), F.lit(True).alias("_hit"))
+    marked = mart.join(users, F.col("user_id").eqNullSafe(F.col("_user")), "left")
+    return marked.select(*mart.columns, F.coalesce("_hit", F.lit(False)).alias("refreshed"))
+
+
+def load_into_bucketed_store(spark: SparkSession, folder: str, cutoff: int = 18, buckets: int = 16) -> DataFrame:
+    """Load the session runs up to the cutoff, then the rest, into a table bucketed by session_id."""
+    wh, run = open_warehouse(spark, folder, "bucketed-sessions", with_inboxes=False)
+    wh.define(store_table(SESSIONS, table_path(folder, SESSIONS.store), buckets))
+    inbox, early = read_table(spark, folder, SESSIONS.inbox), F.coalesce(F.col("batch_id") <= cutoff, F.lit(True))
+    for name, batch in (("first", inbox.where(early)), ("second", inbox.where(~early))):
+        load_entity(wh, SESSIONS, batch, f"{run}/staging-{name}")
+    return wh.read(STORE_LAYER, SESSIONS.name)
+
+
 INIT_COLUMNS = struct_of(
     [
         ("layer", "string"),

@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from docmart.entities import EVENTS, RECOMMENDATIONS, REVIEWS, SESSIONS, TICKETS
 from docmart.jobs.common import open_warehouse, read_table
-from docmart.operators import reports
+from docmart.operators import reports, sketches
 from docmart.operators.marts import USER_ACTIVITY_MART_SQL, user_activity
 from docmart.plans import marts as mart_plans
 from docmart.plans.load import MART_LAYER, STORE_LAYER
 from docmart.plans.warehouse import PART_COL
+from docmart.session import run_dir
 
 
 def _sessions(spark, folder):
@@ -64,6 +65,21 @@ def preview_table(spark: SparkSession, folder: str, table: str = SESSIONS.store,
     return reports.preview(read_table(spark, folder, table), n)
 
 
+def preview_mart(spark: SparkSession, folder: str, n: int = 1000) -> DataFrame:
+    """Up to n rows of the user activity mart over the stored sessions."""
+    return reports.preview(user_activity(_sessions(spark, folder)), n)
+
+
+def rolling_active_users(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate active users over the last 1, 7 and 30 days, for every day with a session.
+
+    The daily summaries are stored first; every period is answered from them.
+    """
+    stored = f"{run_dir(spark, 'active-users')}/daily"
+    sketches.daily_summaries(_sessions(spark, folder)).write.parquet(stored)
+    return sketches.rolling_users(spark.read.parquet(stored))
+
+
 def table_row_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Rows of the five stored tables and of the two marts they give (distinct groups)."""
     parts = []

@@ -43,6 +43,7 @@ class LoadOutcome:
     table_rows: int
     violations: DataFrame | None = None
     version: str | None = None
+    batch_id: int | None = None  # the load run, where runs are loaded one by one
 
 
 def store_table(spec: EntitySpec, baseline: str | None = None, buckets: int = 0) -> TableDef:
@@ -197,13 +198,14 @@ def replay_runs_by_version(wh: Warehouse, spec: EntitySpec, inbox: DataFrame, st
 
     Gives the same final table as replay_runs, with every intermediate state readable as a
     version, at the price of one table write per run. Only the list of run ids reaches the
-    driver; a refused run is reported and skipped, and later runs still load.
+    driver; a refused run is reported and skipped, and later runs still load. Documents without a
+    batch_id are the first run.
     """
-    runs = [r["batch_id"] for r in inbox.select("batch_id").distinct().orderBy("batch_id").collect()]
+    runs = [r["batch_id"] for r in inbox.select("batch_id").distinct().orderBy(F.col("batch_id").asc_nulls_first()).collect()]
     outcomes = []
     for run in runs:
-        batch = inbox.where(F.col("batch_id") == F.lit(run))
+        batch = inbox.where(F.col("batch_id").eqNullSafe(F.lit(run)))
         outcome = load_entity(wh, spec, batch, f"{stage_dir}/run-{run}", drain=False)
-        outcome.table = f"{spec.name}@{run}"
+        outcome.table, outcome.batch_id = f"{spec.name}@{run}", run
         outcomes.append(outcome)
     return outcomes

@@ -113,6 +113,13 @@ class Warehouse:
         v = self.versions(layer, name)
         return v[-1] if v else None
 
+    def superseded(self, layer: str, name: str) -> list[str]:
+        """Folders of the versions that may be removed, oldest first: all but the newest, whatever its age.
+
+        No version refers to files of another. A reader that started on one of them needs it until it is done.
+        """
+        return self.versions(layer, name)[:-1]
+
     def _has_data_files(self, path: str) -> bool:
         it = self._fs.listFiles(self._path(path), True)
         while it.hasNext():
