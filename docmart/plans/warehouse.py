@@ -25,6 +25,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -128,6 +129,26 @@ class Warehouse:
                 return True
         return False
 
+    # -- small files --------------------------------------------------------------------------
+
+    def exists(self, path: str) -> bool:
+        return self._fs.exists(self._path(path))
+
+    def write_text(self, path: str, text: str) -> None:
+        """Write a small text file in one piece; a file of that name is replaced."""
+        out = self._fs.create(self._path(path), True)
+        try:
+            out.write(bytearray(text.encode()))
+        finally:
+            out.close()
+
+    def read_texts(self, folder: str) -> dict[str, str]:
+        """The small text files of a folder by name; none if it does not exist."""
+        if not self.exists(folder):
+            return {}
+        return {r["path"].rpartition("/")[2]: bytes(r["content"]).decode() for r in
+                self.spark.read.format("binaryFile").load(folder).select("path", "content").collect()}
+
     # -- reading ------------------------------------------------------------------------------
 
     def read(self, layer: str, name: str, with_partition: bool = False) -> DataFrame:
@@ -156,14 +177,17 @@ class Warehouse:
 
     # -- publishing ---------------------------------------------------------------------------
 
-    def publish(self, layer: str, name: str, df: DataFrame) -> str:
+    def publish(self, layer: str, name: str, df: DataFrame, announce: Callable[[str], None] | None = None) -> str:
         """Write df in full as the next version and make it current. Returns its folder.
 
-        The rows are written once; if the job fails, the previous version stays current.
+        The rows are written once; if the job fails, the previous version stays current. announce is
+        called with the folder before anything is written to it.
         """
         t = self.tables[(layer, name)]
         out = df.select(*[F.col(f.name).cast(f.dataType) for f in t.schema.fields])
         target = self._next_version_dir(layer, name)
+        if announce is not None:
+            announce(target)
         if t.time_col:
             out = out.withColumn(PART_COL, F.year(t.time_col))
         writer = out.write.partitionBy(PART_COL) if t.time_col else out.write

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from docmart.entities import EVENTS, SESSIONS, TICKETS
 from docmart.jobs import streams
-from docmart.jobs.common import read_table
+from docmart.jobs.common import open_warehouse, read_table
 from docmart.operators.dedupe import first_per_key
 from docmart.operators.marts import support_efficiency
 from docmart.plans.load import STORE_LAYER, replay_runs, replay_runs_with_changes, store_table
@@ -176,3 +176,42 @@ def test_documents_without_a_run_or_order_keep_their_values(spark, odd):
     assert got == {k: (r["user_id"], r["start_time"]) for k, r in rows.items()}
     broken = spark.createDataFrame([r | {"start_time": None} for r in rows.values()], inbox.schema)
     assert replay_runs_with_changes(SESSIONS, store, broken)[2].isEmpty()
+
+
+def test_ledger_of_applied_runs(spark, odd):
+    from collections import Counter
+
+    from docmart.operators.checks import batch_violation_reasons
+    from docmart.operators.dedupe import first_per_key
+    from docmart.plans.runs import RunLedger, apply_runs
+
+    wh, run = open_warehouse(spark, odd, "test", with_inboxes=False)
+    docs = read_table(spark, odd, SESSIONS.inbox)
+    kept = first_per_key(docs, ["batch_id", SESSIONS.key]).withColumn("bad", F.size(batch_violation_reasons(SESSIONS)) > 0).collect()
+    refused = {r.batch_id for r in kept if r.bad}
+    keys, expected, version = {r.session_id for r in read_table(spark, odd, SESSIONS.store).collect()}, [], 0
+    for b in sorted({r.batch_id for r in kept}):
+        own = {r.session_id for r in kept if r.batch_id == b} if b not in refused else set()
+        version += b not in refused
+        new = len(own - keys)
+        keys |= own
+        expected.append(("session_docs", b, None if b in refused else version, new, len(own) - new, len(keys)))
+
+    publish, calls = wh.publish, []
+
+    def stop_after_announcing(layer, name, df, announce):
+        calls.append(name)
+        if len(calls) == 2:
+            announce(f"{wh.table_dir(layer, name)}/v000002")  # recorded, but never written
+            raise RuntimeError("stopped")
+        return publish(layer, name, df, announce)
+
+    wh.publish = stop_after_announcing
+    with pytest.raises(RuntimeError):
+        apply_runs(wh, SESSIONS, docs, f"{run}/first")
+    assert len([e for e in RunLedger(wh, SESSIONS).entries() if e.version]) == 1
+    apply_runs(wh, SESSIONS, docs, f"{run}/second")
+    report = lambda: Counter(tuple(r) for r in RunLedger(wh, SESSIONS).report().collect())
+    assert report() == Counter(expected) and len(wh.versions(STORE_LAYER, SESSIONS.name)) == version
+    apply_runs(wh, SESSIONS, docs, f"{run}/third")
+    assert report() == Counter(expected) and len(wh.versions(STORE_LAYER, SESSIONS.name)) == version
