@@ -178,18 +178,18 @@ def test_documents_without_a_run_or_order_keep_their_values(spark, odd):
     assert replay_runs_with_changes(SESSIONS, store, broken)[2].isEmpty()
 
 
-def test_ledger_of_applied_runs(spark, odd):
+def test_ledger_of_applied_runs(spark, sf001):
     from collections import Counter
 
     from docmart.operators.checks import batch_violation_reasons
     from docmart.operators.dedupe import first_per_key
     from docmart.plans.runs import RunLedger, apply_runs
 
-    wh, run = open_warehouse(spark, odd, "test", with_inboxes=False)
-    docs = read_table(spark, odd, SESSIONS.inbox)
+    wh, run = open_warehouse(spark, sf001, "test", with_inboxes=False)
+    docs = read_table(spark, sf001, SESSIONS.inbox)
     kept = first_per_key(docs, ["batch_id", SESSIONS.key]).withColumn("bad", F.size(batch_violation_reasons(SESSIONS)) > 0).collect()
     refused = {r.batch_id for r in kept if r.bad}
-    keys, expected, version = {r.session_id for r in read_table(spark, odd, SESSIONS.store).collect()}, [], 0
+    keys, expected, version = {r.session_id for r in read_table(spark, sf001, SESSIONS.store).collect()}, [], 0
     for b in sorted({r.batch_id for r in kept}):
         own = {r.session_id for r in kept if r.batch_id == b} if b not in refused else set()
         version += b not in refused
@@ -201,15 +201,15 @@ def test_ledger_of_applied_runs(spark, odd):
 
     def stop_after_announcing(layer, name, df, announce):
         calls.append(name)
-        if len(calls) == 2:
-            announce(f"{wh.table_dir(layer, name)}/v000002")  # recorded, but never written
+        if len(calls) == 5:
+            announce(f"{wh.table_dir(layer, name)}/v000005")  # recorded, but never written
             raise RuntimeError("stopped")
         return publish(layer, name, df, announce)
 
     wh.publish = stop_after_announcing
     with pytest.raises(RuntimeError):
         apply_runs(wh, SESSIONS, docs, f"{run}/first")
-    assert len([e for e in RunLedger(wh, SESSIONS).entries() if e.version]) == 1
+    assert len([e for e in RunLedger(wh, SESSIONS).entries() if e.version]) == 4
     apply_runs(wh, SESSIONS, docs, f"{run}/second")
     report = lambda: Counter(tuple(r) for r in RunLedger(wh, SESSIONS).report().collect())
     assert report() == Counter(expected) and len(wh.versions(STORE_LAYER, SESSIONS.name)) == version
