@@ -12,10 +12,12 @@ from docmart.jobs.common import open_warehouse, read_table, table_path
 from docmart.operators.changes import row_changes
 from docmart.operators.checks import batch_violation_reasons
 from docmart.operators.dedupe import first_per_key
-from docmart.operators.history import value_stretches
+from docmart.operators.history import counts_by_day, value_stretches
 from docmart.plans.erase import erase_users as erase
-from docmart.plans.load import STORE_LAYER, clean_up, replay_runs_by_version, stage_first_versions
+from docmart.plans.load import STORE_LAYER, clean_up, replay_runs, replay_runs_by_version, stage_first_versions
+from docmart.plans.marts import build_marts
 from docmart.plans.quarantine import load_with_quarantine, raw_inbox
+from docmart.plans.revert import revert_run
 
 
 def load_change_feed(spark: SparkSession, folder: str) -> DataFrame:
@@ -80,6 +82,25 @@ def ticket_status_history(spark: SparkSession, folder: str) -> DataFrame:
     return value_stretches(stored, docs, TICKETS.key, "status")
 
 
+def support_mart_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Tickets per issue type and status at the end of every day, from the stored version and all that arrived since."""
+    stored, docs = read_table(spark, folder, TICKETS.store), read_table(spark, folder, TICKETS.inbox)
+    return counts_by_day(stored, docs, TICKETS.key, ["issue_type", "status"]).withColumnRenamed("keys", "tickets")
+
+
+def revert_load_run(spark: SparkSession, folder: str, batch_id: int = 20) -> DataFrame:
+    """Apply all load runs to the five tables, take one of them back out and rebuild the marts; report per changed key."""
+    wh, run = open_warehouse(spark, folder, "revert-run", with_inboxes=False)
+    reports = []
+    for spec in ALL_ENTITIES:
+        original, docs = wh.read(STORE_LAYER, spec.name), read_table(spark, folder, spec.inbox)
+        wh.publish(STORE_LAYER, spec.name, replay_runs(spec, original, docs)[0])
+        report = revert_run(wh, spec, original, docs, batch_id, f"{run}/reverted-{spec.name}")
+        reports.append(report.select(F.lit(spec.inbox).alias("table_name"), "*"))
+    build_marts(wh)
+    return reduce(DataFrame.unionByName, reports)
+
+
 def expirable_versions(spark: SparkSession, folder: str) -> DataFrame:
     """The versions of the session table that later load runs superseded, with the run that published each.
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from docmart.entities import EVENTS, RECOMMENDATIONS, REVIEWS, SESSIONS, TICKETS
 from docmart.jobs.common import open_warehouse, read_table
-from docmart.operators import reports, sketches
+from docmart.operators import activity, reports, sketches
 from docmart.operators.marts import USER_ACTIVITY_MART_SQL, user_activity
 from docmart.plans import marts as mart_plans
 from docmart.plans.load import MART_LAYER, STORE_LAYER
@@ -276,3 +276,36 @@ SELECT device, count(*)::BIGINT AS sessions,
        count(*) FILTER (WHERE list_contains(actions, 'purchase')) / count(*) AS purchase_share
 FROM session_store GROUP BY device
 """
+
+
+def peak_concurrent_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """The busiest moment of every day: how many stored sessions were open at once."""
+    return activity.peak_concurrent_sessions(_sessions(spark, folder))
+
+
+# Sessions open at the busiest moment of every date. The number only rises when a session starts or a date begins.
+PEAK_CONCURRENT_SESSIONS_SQL = """
+WITH open AS (SELECT start_time AS a, end_time AS b FROM session_store WHERE start_time < end_time),
+days AS (SELECT unnest(generate_series(min(a)::DATE::TIMESTAMP, max(b), INTERVAL 1 DAY)) AS moment FROM open),
+moments AS (SELECT a AS moment FROM open UNION SELECT moment FROM days),
+counted AS (SELECT moment, count(*) AS n FROM moments JOIN open ON a <= moment AND moment < b GROUP BY moment),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY moment::DATE ORDER BY n DESC, moment) AS place FROM counted)
+SELECT moment::DATE AS activity_date, n::BIGINT AS peak_sessions, moment AS peak_at FROM ranked WHERE place = 1
+"""
+
+
+def user_retention_cohorts(spark: SparkSession, folder: str) -> DataFrame:
+    """For the users who started in each month, the share active in every later month."""
+    return activity.user_retention_cohorts(_sessions(spark, folder))
+
+
+# Active users per month of their first session and month of activity.
+USER_RETENTION_COHORTS_SQL = """
+WITH months AS (SELECT DISTINCT user_id, date_trunc('month', start_time)::DATE AS month FROM session_store
+                WHERE user_id IS NOT NULL AND start_time IS NOT NULL),
+cohorts AS (SELECT user_id, min(month) AS cohort_month FROM months GROUP BY 1),
+sizes AS (SELECT cohort_month, count(*) AS cohort_users FROM cohorts GROUP BY 1)
+SELECT cohort_month, datediff('month', cohort_month, month)::INTEGER AS months_later, count(*)::BIGINT AS active_users,
+       cohort_users::BIGINT AS cohort_users, count(*) / cohort_users AS retention
+FROM months JOIN cohorts USING (user_id) JOIN sizes USING (cohort_month) GROUP BY cohort_month, month, cohort_users
+"""
