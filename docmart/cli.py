@@ -9,10 +9,10 @@ from __future__ import annotations
 
 import argparse
 
-from docmart.jobs import generate, inbox, loads, moderation, raw, streams, stores
+from docmart.jobs import changes, cycle, generate, inbox, loads, moderation, raw, streams, stores
 from docmart.session import build_session
 
-MODULES = (stores, inbox, loads, raw, generate, streams, moderation)
+MODULES = (stores, inbox, loads, changes, cycle, raw, generate, streams, moderation)
 
 
 def available_jobs() -> dict:
