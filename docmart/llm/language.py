@@ -22,19 +22,28 @@ UNDETERMINED = "und"
 ORDERS = (5, 4, 3, 2, 1)
 #: So many words decide fully; the rest of a long text only confirms them.
 EVIDENCE = 12
-#: Words, and n-grams of each size, that every language brings into the model; fewer with very many
-#: languages, because a table holds a number for each of its hashes and each language.
-MOST_FREQUENT, MODEL_CELLS = 50_000, 1 << 22
+#: Words, and n-grams of each size, that every language brings into the model.
+MOST_FREQUENT = 50_000
+#: Occurrences that count for a hash never seen in a language.
+UNSEEN = 0.05
 #: Counts that a task gathers before it passes them on.
 HELD_COUNTS = 2_000_000
 
 
 @dataclass
 class Frequencies:
-    """Log frequency of each known hash in each language, relative to the mean of the languages."""
+    """Log frequency of each known hash in each language, relative to the mean of the languages.
+
+    Only the languages in which a hash occurs are stored, so the size grows with what the languages bring in,
+    not with its product with their number.
+    """
 
     hashes: np.ndarray
-    logs: np.ndarray
+    first: np.ndarray  # per hash, where its languages begin, and the end
+    language: np.ndarray
+    gain: np.ndarray  # what its occurrences add to the log frequency of an unseen hash
+    spread: np.ndarray  # per hash, UNSEEN over its mean frequency
+    total: np.ndarray  # occurrences of all hashes, per language
 
     def find(self, h: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Whether each hash is known, and its row."""
@@ -43,20 +52,33 @@ class Frequencies:
         at = np.minimum(np.searchsorted(self.hashes, h), len(self.hashes) - 1)
         return self.hashes[at] == h, at
 
+    def logs(self, at: np.ndarray) -> np.ndarray:
+        """The log frequencies of rows: a row each, a column per language."""
+        rows, same = np.unique(at, return_inverse=True)
+        value = -np.log(self.total + self.spread[rows, None])
+        n = self.first[rows + 1] - self.first[rows]
+        own = np.repeat(np.arange(len(rows)), n)
+        places = self.first[rows][own] + np.arange(len(own)) - np.repeat(np.cumsum(n) - n, n)
+        value[own, self.language[places]] += self.gain[places]
+        return (value - value.mean(1, keepdims=True)).astype(np.float32)[same]
+
     @staticmethod
     def of(hashes: np.ndarray, language: np.ndarray, n: np.ndarray, total: np.ndarray, least: int) -> Frequencies:
-        """From counts by hash and language; hashes that occur fewer than least times count as unseen.
+        """From one count per hash and language; hashes that occur fewer than least times count as unseen.
 
         total: all occurrences in each language. A language with too little text to tell how often a
         hash occurs gets its mean frequency.
         """
-        hashes, at = np.unique(hashes, return_inverse=True)
-        times = np.bincount(at * len(total) + language, n, len(hashes) * len(total)).reshape(-1, len(total))
-        kept = times.sum(1) >= least
-        times, total = times[kept], np.maximum(total, 1)
-        mean = (times / total).mean(1, keepdims=True)
-        logs = np.log((times + 0.05) / (total + 0.05 / mean))
-        return Frequencies(hashes[kept], (logs - logs.mean(1, keepdims=True)).astype(np.float32))
+        total = np.maximum(total, 1).astype(np.float32)
+        order = np.argsort(hashes, kind="stable")
+        hashes, language, n = hashes[order], language[order], n[order]
+        known, at = np.unique(hashes, return_inverse=True)
+        kept = np.bincount(at, n, len(known)) >= least
+        mean = np.bincount(at, n / total[language], len(known))[kept] / len(total)
+        counted = kept[at]
+        first = np.concatenate(([0], np.cumsum(np.bincount(at, minlength=len(known))[kept]))).astype(int)
+        gain = np.log(n[counted] / UNSEEN + 1).astype(np.float32)
+        return Frequencies(known[kept], first, language[counted].astype(np.int32), gain, (UNSEEN / mean).astype(np.float32), total)
 
 
 def ngrams(block: WordBlock, words: np.ndarray, order: int) -> tuple[np.ndarray, np.ndarray]:
@@ -78,7 +100,7 @@ class LanguageModel:
         h, n = block.hash, len(self.languages)
         known, at = self.words.find(h)
         value = np.zeros((len(h), n), np.float32)
-        value[known] = self.words.logs[at[known]]
+        value[known] = self.words.logs(at[known])
         rest = np.flatnonzero(~known)
         _, first, same = np.unique(h[rest], return_index=True, return_inverse=True)
         words = rest[first]
@@ -87,7 +109,7 @@ class LanguageModel:
             gram, own = ngrams(block, words[open_], order)
             known, at = self.grams[order].find(gram)
             found = np.bincount(own[known], minlength=len(open_))
-            logs = self.grams[order].logs[at[known]]
+            logs = self.grams[order].logs(at[known])
             total = np.column_stack([np.bincount(own[known], logs[:, k], len(open_)) for k in range(n)])
             judged[open_] = total / np.maximum(found, 1)[:, None]
             open_ = open_[found == 0]
@@ -159,13 +181,13 @@ def train_language(known: DataFrame) -> LanguageModel:
     known = known.filter("lang is not null and text is not null")
     languages = sorted(r["lang"] for r in known.select("lang").distinct().collect())
     if not languages:
-        return LanguageModel([], Frequencies(np.zeros(0, np.uint64), np.zeros((0, 0), np.float32)), {})
+        none = np.zeros(0, int)
+        return LanguageModel([], Frequencies.of(none.view(np.uint64), none, none, none, 1), {})
     counts = occurrences(known, languages).persist(StorageLevel.DISK_ONLY)
     step = F.floor(F.log2("n") * 8)
     steps = counts.groupBy("size", "language", step.alias("step")).agg(F.count("*").alias("hashes"), F.sum("n").alias("n")).collect()
     total = np.zeros((1 + max(ORDERS), len(languages)))
-    limit = max(1, min(MOST_FREQUENT, MODEL_CELLS // len(languages) ** 2))
-    room, share = defaultdict(lambda: limit), []
+    room, share = defaultdict(lambda: MOST_FREQUENT), []
     for r in sorted(steps, key=lambda r: -r["step"]):
         kind = r["size"], r["language"]
         total[kind] += r["n"]

@@ -12,8 +12,8 @@ than the article (menus, forms, adverts, comments) never count.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections import Counter
+from dataclasses import dataclass, field
 from html import unescape
 
 import pyarrow as pa
@@ -23,13 +23,17 @@ from pyspark.sql import functions as F
 #: Paths with at least this share of the best path's score are of the article.
 SHARE = 0.1
 
+#: An attribute as browsers read it: a value without quotes may hold quotes, and a stray quote is a name.
+_ATTRIBUTE = r"[^\s/>][^\s/>=]*+(?:\s*+=\s*+(?:\"[^\"]*+\"|'[^']*+'|[^\s>]++))?+"
+ATTRIBUTE = re.compile(r"([^\s/>][^\s/>=]*+)(?:\s*+=\s*+(?:\"([^\"]*+)\"|'([^']*+)'|([^\s>]++)))?+")
+#: Markup that the page ends in the middle of reaches to its end.
 TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(?P<raw>script|style|template|iframe|noscript|svg|textarea|title|select)\b.*?(?:</(?P=raw)\s*>|\Z)"
-    r"|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<rest>(?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/][^>]*>|(?P<text>[^<]+|<)",
+    r"<!--(?:-?>|.*?(?:--!?>|\Z))|<svg(?=[\s/])[^<>]*/>"
+    r"|<(?P<raw>script|style|template|iframe|noscript|svg|textarea|title|select)(?=[\s/>]).*?(?:</(?P=raw)(?=[\s/>])[^>]*(?:>|\Z)|\Z)"
+    rf"|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*+)(?P<rest>(?:[\s/]++|{_ATTRIBUTE})*+)(?:>|\Z)|<[!?/][^>]*+(?:>|\Z)|(?P<text>[^<]++|<)",
     re.IGNORECASE | re.DOTALL,
 )
-NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.IGNORECASE)
-HIDDEN = re.compile(r"(?:^|\s)hidden(?=\s|=|/|$)|display\s*:\s*none|aria-hidden\s*=\s*[\"']?true", re.IGNORECASE)
+INVISIBLE = re.compile(r"display\s*:\s*none", re.IGNORECASE)
 PUNCTUATION = re.compile(r"[.,;:!?、。，]")
 
 INLINE = frozenset(
@@ -58,24 +62,35 @@ PIECES = HEADINGS | frozenset("p li ul ol dl dt dd table caption thead tbody tfo
 ROOTS = frozenset(("", "html", "body"))
 
 
+@dataclass(eq=False)
+class Path:
+    """What a page holds on one path of elements; a path is known by its parent and its last step."""
+
+    parent: Path | None = None
+    steps: dict[tuple[str, str], Path] = field(default_factory=dict)
+    elements: int = 0
+    letters: int = 0
+    marks: int = 0
+
+    @property
+    def own(self) -> float:
+        """Text and punctuation per element, fused."""
+        return fused(self.elements, self.letters, self.marks)
+
+
 @dataclass(eq=False)
 class Element:
-    """An open element. other: HTML marks it as not the article; named: its name does."""
+    """An element of a page. other: HTML marks it as not the article; named: its name does."""
 
     tag: str
-    path: str
+    path: Path
     parent: Element | None = None
     other: bool = False
     named: bool = False
     doubtful: bool = False
     entries: bool = False
-
-    def up(self) -> Iterator[Element]:
-        """The element and all around it."""
-        element = self
-        while element:
-            yield element
-            element = element.parent
+    inside: bool = False  # in an article or main element, or one itself
+    settled: bool = False  # an article was found in it
 
 
 @dataclass
@@ -86,133 +101,151 @@ class Block:
     marks: int
 
 
-@dataclass
-class Path:
-    """What a page holds on one path."""
+def fused(elements: int, letters: int, marks: int) -> float:
+    return letters / elements * (1 + marks / elements) if elements else 0.0
 
-    parent: str
-    elements: int = 0
-    letters: int = 0
-    marks: int = 0
 
+def attributes(rest: str) -> dict[str, str]:
+    """The attributes of a tag; of repeated ones the first counts."""
+    found: dict[str, str] = {}
+    for name, *values in ATTRIBUTE.findall(rest):
+        found.setdefault(name.lower(), "".join(values))
+    return found
 
-def parse(html: str) -> list[Block]:
-    """The page's blocks of text in order; text outside the article is left out.
+
+class Page:
+    """The elements, paths and blocks of text of a page, each in page order, so parents come first.
 
     A name never rules out an article or main element, nor what holds one. Only comments and related
     articles after the page's first article stay out, although each may be an article element.
     """
-    blocks, open_, text = [], [Element("", "")], []
-    linked, found = 0, False
-
-    def close_block() -> None:
-        nonlocal linked
-        words = " ".join("".join(text).split())
-        if words:
-            blocks.append(Block(open_[-1], words, max(0, len(words) - linked), len(PUNCTUATION.findall(words))))
-        text.clear()
-        linked = 0
-
-    in_link = False
-    for m in TOKEN.finditer(html):
-        if m["text"]:
-            if not open_[-1].other:
-                text.append(unescape(m["text"]))
-                linked += len(text[-1]) * in_link
-            continue
-        if not m["tag"]:
-            continue
-        tag = m["tag"].lower()
-        if tag in INLINE or tag == "br":
-            if tag == "a":
-                in_link = not m["end"]
-            elif tag == "br":
-                text.append(" ")
-            continue
-        close_block()
-        in_link = False
-        if m["end"]:
-            at = max((k for k, x in enumerate(open_) if x.tag == tag), default=0)
-            if at:
-                del open_[at:]
-        elif tag not in VOID:
-            ended = SIBLINGS.get(tag, SIBLINGS["p"])
-            while open_[-1].tag in ended:
-                open_.pop()
-            around, rest = open_[-1], m["rest"]
-            names = " ".join(x for pair in NAMES.findall(rest) for x in pair if x) if rest else ""
-            other = around.other or tag in OTHER or tag == "header" and not any(x.tag in ARTICLE for x in open_)
-            other = other or bool(rest and HIDDEN.search(rest))
-            element = Element(tag, f"{around.path}/{tag}" + f".{names.replace('/', '|')}" * bool(names), around, other)
-            if tag in ("html", "body"):
-                element.other = False
-            elif tag in ARTICLE:
-                if not other:
-                    for x in open_:
-                        x.named = x.named and x.entries
-                    found = True
-            elif names and DOUBTFUL_NAMES.search(names):
-                element.named, element.doubtful = bool(OTHER_NAMES.search(names)), True
-                element.entries = found and bool(ENTRIES.search(names))
-            if not rest.rstrip().endswith("/") or tag not in ("path", "circle"):
+
+    def __init__(self, html: str):
+        self.paths = [Path()]
+        self.elements = [Element("", self.paths[0])]
+        self.blocks: list[Block] = []
+        self._read(html)
+
+    def _open(self, tag: str, around: Element, found: dict[str, str], article_before: bool) -> Element:
+        names = " ".join(found[name] for name in ("class", "id", "role") if found.get(name)) if found else ""
+        path = around.path.steps.get((tag, names))
+        if path is None:
+            path = around.path.steps[tag, names] = Path(around.path)
+            self.paths.append(path)
+        other = around.other or tag in OTHER or tag == "header" and not around.inside
+        if found and not other:
+            other = "hidden" in found or found.get("aria-hidden", "").lower() == "true" or bool(INVISIBLE.search(found.get("style", "")))
+        element = Element(tag, path, around, other and tag not in ("html", "body"), inside=around.inside or tag in ARTICLE)
+        if tag not in ("html", "body", *ARTICLE) and names and DOUBTFUL_NAMES.search(names):
+            element.named, element.doubtful = bool(OTHER_NAMES.search(names)), True
+            element.entries = article_before and bool(ENTRIES.search(names))
+        self.elements.append(element)
+        return element
+
+    def _read(self, html: str) -> None:
+        open_, tags, text = [self.elements[0]], Counter(), []
+        linked, in_link, article = 0, False, False
+
+        def close_block() -> None:
+            nonlocal linked
+            words = " ".join("".join(text).split())
+            if words:
+                self.blocks.append(Block(open_[-1], words, max(0, len(words) - linked), len(PUNCTUATION.findall(words))))
+            text.clear()
+            linked = 0
+
+        for m in TOKEN.finditer(html):
+            if m["text"]:
+                if not open_[-1].other:
+                    text.append(unescape(m["text"]))
+                    linked += len(text[-1]) * in_link
+                continue
+            if not m["tag"]:
+                continue
+            tag = m["tag"].lower()
+            if tag in INLINE or tag == "br":
+                if tag == "a":
+                    in_link = not m["end"]
+                elif tag == "br":
+                    text.append(" ")
+                continue
+            close_block()
+            in_link = False
+            if m["end"]:
+                while tags[tag]:
+                    ended = open_.pop().tag
+                    tags[ended] -= 1
+                    if ended == tag:
+                        break
+            elif tag not in VOID:
+                while open_[-1].tag in SIBLINGS.get(tag, SIBLINGS["p"]):
+                    tags[open_.pop().tag] -= 1
+                element = self._open(tag, open_[-1], attributes(m["rest"]) if m["rest"] else {}, article)
+                if tag in ARTICLE and not element.other:
+                    article, around = True, element.parent
+                    while around and not around.settled:
+                        around.named, around.settled = around.named and around.entries, True
+                        around = around.parent
                 open_.append(element)
-    close_block()
-    return [b for b in blocks if not any(x.named for x in b.element.up())]
+                tags[tag] += 1
+        close_block()
+        ruled_out = set()
+        for x in self.elements:
+            if x.named or x.parent in ruled_out:
+                ruled_out.add(x)
+        self.blocks = [b for b in self.blocks if b.element not in ruled_out]
 
 
-def container(element: Element) -> Element:
-    """What holds the article, judged by a piece of it: the article or main element around it, else the
-    nearest element that can hold several pieces. Neither lies beyond an element with a doubtful name."""
-    for x in element.up():
-        if x.tag in ARTICLE:
-            return x
-        if x.doubtful:
-            break
-    while element.tag in PIECES and not element.doubtful:
-        element = element.parent
-    return element
+def containers(elements: list[Element]) -> dict[Element, Element]:
+    """What would hold the article if a piece of it stood in an element: the article or main element around it,
+    else the nearest element that can hold several pieces. Neither lies beyond an element with a doubtful name."""
+    article: dict[Element | None, Element | None] = {None: None}
+    holder: dict[Element | None, Element] = {}
+    for x in elements:
+        article[x] = x if x.tag in ARTICLE else None if x.doubtful else article[x.parent]
+        holder[x] = holder[x.parent] if x.tag in PIECES and not x.doubtful else x
+    return {x: article[x] or holder[x] for x in elements}
 
 
 def main_text(html: str | None) -> str:
-    """The article's blocks joined by one space; empty for NULL and for pages without text."""
-    blocks, paths = parse(html or ""), {}
-    for b in blocks:
-        path = paths.setdefault(b.element.path, Path(b.element.path.rpartition("/")[0]))
+    """The article's blocks joined by one space; empty for NULL and for pages without text.
+
+    The time grows with the length of the page, however deep its elements are nested.
+    """
+    page = Page(html or "")
+    for b in page.blocks:
+        path = b.element.path
         path.elements += 1
         path.letters += b.letters
         path.marks += b.marks
-    beside: dict[str, list[int]] = {}
-    for path in paths.values():
-        total = beside.setdefault(path.parent, [0, 0, 0])
+    beside = {path: [0, 0, 0] for path in page.paths}
+    for path in page.paths[1:]:
         for k, n in enumerate((path.elements, path.letters, path.marks)):
-            total[k] += n
-    fused = {parent: letters / n * (1 + marks / n) for parent, (n, letters, marks) in beside.items()}
-    own = {name: path.letters / path.elements * (1 + path.marks / path.elements) for name, path in paths.items()}
-    score = {}
-    for name, path in paths.items():
-        score[name] = own[name]
-        parent, part = path.parent, 1.0
-        while parent and path.letters:
-            score[name] = max(score[name], part * fused.get(parent, 0))
-            parent, part = parent.rpartition("/")[0], part / 2
+            beside[path.parent][k] += n
+    smooth = {page.paths[0]: 0.0}  # of the paths beside those that lead on from a path; half as much for each step up
+    for path in page.paths[1:]:
+        smooth[path] = max(fused(*beside[path]), smooth[path.parent] / 2)
+    own = {b.element.path: b.element.path.own for b in page.blocks}
+    score = {path: max(own[path], smooth[path.parent] if path.letters and path.parent else 0.0) for path in own}
     least = SHARE * max(score.values(), default=0)
-    articles = {container(b.element) for b in blocks if own[b.element.path] >= least > 0}
-
-    def belongs(b: Block) -> bool:
-        """Whether the block lies in what holds the article, or its path speaks for it.
-
-        A body can hold all the rest of the page, too: there, only pieces right in it belong, but no menus.
-        """
-        loose = b.letters > 0 or b.element.tag in HEADINGS
-        for x in b.element.up():
+    holder = containers(page.elements)
+    articles = {holder[b.element] for b in page.blocks if own[b.element.path] >= least > 0}
+
+    # Whether blocks in an element belong to the article: True, or the score that has to speak for them. A body can
+    # hold all the rest of the page, too: there, only loose pieces right in it belong, but no menus.
+    belongs: dict[tuple[Element | None, bool], bool | dict] = {(None, True): score, (None, False): score}
+    for x in page.elements:
+        for loose in (True, False):
             if x in articles and (loose or x.tag not in ROOTS):
-                return True
-            if x.doubtful:
-                return own[b.element.path] >= least
-            loose = loose and x.tag in PIECES
-        return score[b.element.path] >= least
-
-    return " ".join(b.words for b in blocks if belongs(b))
+                belongs[x, loose] = True
+            else:
+                belongs[x, loose] = own if x.doubtful else belongs[x.parent, loose and x.tag in PIECES]
+    kept = []
+    for b in page.blocks:
+        speaks = belongs[b.element, b.letters > 0 or b.element.tag in HEADINGS]
+        if speaks is True or speaks[b.element.path] >= least:
+            kept.append(b.words)
+    return " ".join(kept)
 
 
 def extracted_text(html: str = "html") -> Column:
