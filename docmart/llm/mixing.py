@@ -1,12 +1,14 @@
 """Probability of texts by context mixing: several bit predictors, combined by learned weights.
 
-A token is coded in bits. The first bits say which slot it falls into: a frequent word has its own,
-others share one with words of the same ending. Each bit is predicted from the corpus counts below
+A token is coded in bits. The first ones say whether it is the word that the last one or two words lead
+to expect (see successors). If it is not, the next bits say which slot it falls into: a frequent word has
+its own, others share one with words of the same ending. Each bit is predicted from the corpus counts below
 the same node in three contexts: any place, places after the same frequent word, and after the same
 frequent word before that. A mixer adds the predictions' log odds under weights chosen by the bit's
 depth and by how much the context has seen, and a last table corrects what remains off. Inside a
 slot, known words share by their counts; a word never seen is spelled in bytes, whose bits are mixed
-in the same way from the one to four bytes before.
+in the same way from the one to four bytes before. What a wrong guess would have had in its slot is not
+shared out again, so the probabilities of all texts add up to a little less than one.
 
 All counts cover the whole training corpus, and so do the examples that the weights are fitted to.
 """
@@ -21,12 +23,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from docmart.llm import successors
 from docmart.llm.words import WordBlock, mix, word_blocks
 
 DEPTH = 14
 SLOTS = 1 << DEPTH
 OWN_SLOT = SLOTS // 2 - 1  # frequent words with a slot each; slot 0 is the end of a text
-ANCHORS = 12  # the most frequent words, which later tokens remember
+ANCHORS = 12  # the most frequent words, which slots remember over any distance
 STATES = ANCHORS + 1
 HELD_WORDS = 200_000  # words whose counts every executor holds; the others are joined
 DISCOUNT = 0.5
@@ -97,6 +100,25 @@ def log10_bits(odds: np.ndarray, bit: np.ndarray) -> np.ndarray:
     return -np.logaddexp(0, np.where(bit, -odds, odds)) / np.log(10)
 
 
+def guess_costs(wrong: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Log10 probability that a guess is wrong, and right, in each state, from how often each was so."""
+    shape = 2, successors.TRUST, successors.OTHERS, successors.RUNS
+    ones, total = right.reshape(shape), (wrong + right).reshape(shape)
+
+    def by(*others: int) -> np.ndarray:
+        """What one predictor says: the counts with the other axes added up."""
+        return np.broadcast_to(log_odds(ones.sum(others, keepdims=True), total.sum(others, keepdims=True)), shape).ravel()
+
+    inputs = np.stack([by(2, 3), by(1, 3), by(1, 2)], -1)
+    bit, _, _, run = np.indices(shape).reshape(4, -1)
+    gate, mixer = bit * successors.RUNS + run, Mixer(3, 2 * successors.RUNS)
+    for step in range(STEPS):
+        sums = mixer.examples(inputs, gate, np.zeros_like(gate), wrong) + mixer.examples(inputs, gate, np.ones_like(gate), right)
+        mixer.step(sums, step == STEPS - 1)
+    odds = mixer.odds(inputs, gate)
+    return np.stack([log10_bits(odds, False), log10_bits(odds, True)])
+
+
 # -- Slots ------------------------------------------------------------------------------------
 
 
@@ -302,7 +324,8 @@ def score_texts(spark: SparkSession, docs: DataFrame, scratch: str) -> DataFrame
 
     Columns doc_id, training, n_tokens, n_known, train_tokens, base_score, score, bits_per_byte. Tokens
     are the text's words, A-Z in lower case, and one end. base_score is the smoothed unigram log10
-    probability, score the mixed model's. NULL counts as the empty text. scratch: a new folder.
+    probability, score the mixed model's. A training text is guessed from what follows the same words
+    elsewhere, so that its score compares with the others'. NULL counts as the empty text. scratch: a new folder.
     """
 
     def stored(rows: DataFrame, name: str) -> DataFrame:
@@ -319,16 +342,23 @@ def score_texts(spark: SparkSession, docs: DataFrame, scratch: str) -> DataFrame
     order = np.argsort(held_hashes[top])
     vocabulary = Vocabulary(held_hashes[top][order], order)
 
-    # How often slots follow pairs of anchors, over all training texts.
+    training = docs.filter("training").select("text")
+    contexts = successors.count_successors(training)
+    asked = 2 * successors.STATES
+
+    # Over all training texts: how often guesses are right and wrong, then how often slots follow pairs of anchors.
     def follow(batch: pa.RecordBatch) -> np.ndarray:
         found = [np.zeros(0, np.int64)]
         for block in word_blocks(batch.column(0)):
             _, last, earlier, slot = token_stream(block, vocabulary)
-            found.append((last * STATES + earlier) * SLOTS + slot)
-        return np.bincount(np.concatenate(found), minlength=STATES * STATES * SLOTS)
-
-    training = docs.filter("training").select("text")
-    followed = cell_sums(training, follow, STATES * STATES * SLOTS).reshape(STATES, STATES, SLOTS)
+            found.append((last * STATES + earlier) * SLOTS + slot + asked)
+            state, right, _, _ = successors.questions(block, contexts, np.ones(block.rows, bool))
+            found.append((state + right * successors.STATES)[state >= 0])
+        return np.bincount(np.concatenate(found), minlength=asked + STATES * STATES * SLOTS)
+
+    followed = cell_sums(training, follow, asked + STATES * STATES * SLOTS)
+    guesses = guess_costs(*followed[:asked].reshape(2, -1))
+    followed = followed[asked:].reshape(STATES, STATES, SLOTS)
     slots = SlotModel(followed.sum(1), followed.sum(0))
     slots.learn(followed)
     costs = slots.costs()
@@ -399,11 +429,16 @@ def score_texts(spark: SparkSession, docs: DataFrame, scratch: str) -> DataFrame
     held_base = np.log10(held_times + 0.5)
     end = np.log10(size.texts + 0.5)
 
-    def score(texts: pa.Array) -> pa.Array:
-        parts = []
+    def score(texts: pa.Array, training: pa.Array) -> pa.Array:
+        parts, counted = [], training.to_numpy(zero_copy_only=False)
         for block in word_blocks(texts):
             row, last, earlier, slot = token_stream(block, vocabulary)
+            state, right, word_at, end_at = successors.questions(block, contexts, counted[block.first_row : block.first_row + block.rows])
+            place = np.concatenate((word_at, end_at))
+            guess = np.where(state >= 0, guesses[right.astype(np.int8), state], 0).sum(0)[place]
+            left = ~right.any(0)[place]  # tokens that no guess has settled
             h, n = block.hash, block.rows
+            to_price = left[: len(h)]
             at = np.minimum(np.searchsorted(hashes, h), max(len(hashes) - 1, 0))
             known = hashes[at] == h if len(hashes) else np.zeros(len(h), bool)
             own, at = block.row[known], at[known]
@@ -412,22 +447,23 @@ def score_texts(spark: SparkSession, docs: DataFrame, scratch: str) -> DataFrame
                 block.counts + 1,
                 np.bincount(own, minlength=n) + (size.texts > 0),
                 np.bincount(own, held_base[at], n) + end,
-                np.bincount(row, costs[last, earlier, slot], n) + np.bincount(own, held_share[at], n),
+                np.bincount(row, guess + left * costs[last, earlier, slot], n) + np.bincount(own, to_price[known] * held_share[at], n),
             ]
-            lists = pa.ListArray.from_arrays(pa.array(rest), pa.array(h[~known].view(np.int64)))
+            other = pa.StructArray.from_arrays([pa.array(h[~known].view(np.int64)), pa.array(to_price[~known])], ["hash", "priced"])
+            lists = pa.ListArray.from_arrays(pa.array(rest), other)
             parts.append(pa.StructArray.from_arrays([*map(pa.array, columns), lists], ["n_tokens", "n_known", "base", "score", "others"]))
         return pa.concat_arrays(parts)
 
-    kind = "n_tokens long, n_known long, base double, score double, others array<long>"
+    kind = "n_tokens long, n_known long, base double, score double, others array<struct<hash: long, priced: boolean>>"
     rows = docs.select(
         F.monotonically_increasing_id().alias("row"), "doc_id", "training", F.octet_length(F.coalesce("text", F.lit(""))).alias("bytes"),
-        F.arrow_udf(score, kind)("text").alias("s"),
+        F.arrow_udf(score, kind)("text", "training").alias("s"),
     )
     rows = stored(rows.select("row", "doc_id", "training", "bytes", "s.*"), "scored")
-    others = rows.select("row", F.explode("others").alias("hash")).join(prices, "hash").groupBy("row").agg(
+    others = rows.select("row", F.inline("others")).join(prices, "hash").groupBy("row").agg(
         F.count(F.when(F.col("times") > 0, 1)).alias("more_known"),
         F.sum(F.log10(F.col("times") + 0.5)).alias("more_base"),
-        F.sum("share").alias("more_score"),
+        F.sum(F.when(F.col("priced"), F.col("share"))).alias("more_score"),
     )
     more = lambda name: F.coalesce(f"more_{name}", F.lit(0))
     whole = float(np.log10(size.tokens + 0.5 * (size.distinct + 1)))
