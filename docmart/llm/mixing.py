@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docmart.llm import successors
-from docmart.llm.words import WordBlock, mix, word_blocks
+from docmart.llm.words import WordBlock, mix, released, word_blocks
 
 DEPTH = 14
 SLOTS = 1 << DEPTH
@@ -35,6 +35,7 @@ HELD_WORDS = 200_000  # words whose counts every executor holds; the others are
 DISCOUNT = 0.5
 ORDERS, CELLS = 4, 1 << 17
 STEPS = 5  # passes over all examples to fit a mixer
+SCORED_BYTES = 1 << 18  # text scored at a time; every byte of it takes some eighty bytes of arrays
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 GAP = r"[\x20\x09-\x0D]+"
 
@@ -269,7 +270,7 @@ def cell_sums(rows: DataFrame, count, cells: int, kind: type = np.int64) -> np.n
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(cells, kind)
         for batch in batches:
-            total += count(batch)
+            total += released(count)(batch)
         used = np.flatnonzero(total)
         for at in range(0, len(used), 100_000):
             part = used[at : at + 100_000]
@@ -349,7 +350,7 @@ def score_texts(spark: SparkSession, docs: DataFrame, scratch: str) -> DataFrame
     # Over all training texts: how often guesses are right and wrong, then how often slots follow pairs of anchors.
     def follow(batch: pa.RecordBatch) -> np.ndarray:
         found = [np.zeros(0, np.int64)]
-        for block in word_blocks(batch.column(0)):
+        for block in word_blocks(batch.column(0), block_bytes=SCORED_BYTES):
             _, last, earlier, slot = token_stream(block, vocabulary)
             found.append((last * STATES + earlier) * SLOTS + slot + asked)
             state, right, _, _ = successors.questions(block, contexts, np.ones(block.rows, bool))
@@ -429,9 +430,9 @@ def score_texts(spark: SparkSession, docs: DataFrame, scratch: str) -> DataFrame
     held_base = np.log10(held_times + 0.5)
     end = np.log10(size.texts + 0.5)
 
-    def score(texts: pa.Array, training: pa.Array) -> pa.Array:
-        parts, counted = [], training.to_numpy(zero_copy_only=False)
-        for block in word_blocks(texts):
+    def score(rows: pa.StructArray) -> pa.Array:
+        parts, counted = [], rows.field("training").to_numpy(zero_copy_only=False)
+        for block in word_blocks(rows.field("text"), block_bytes=SCORED_BYTES):
             row, last, earlier, slot = token_stream(block, vocabulary)
             state, right, word_at, end_at = successors.questions(block, contexts, counted[block.first_row : block.first_row + block.rows])
             place = np.concatenate((word_at, end_at))
@@ -457,7 +458,7 @@ def score_texts(spark: SparkSession, docs: DataFrame, scratch: str) -> DataFrame
     kind = "n_tokens long, n_known long, base double, score double, others array<struct<hash: long, priced: boolean>>"
     rows = docs.select(
         F.monotonically_increasing_id().alias("row"), "doc_id", "training", F.octet_length(F.coalesce("text", F.lit(""))).alias("bytes"),
-        F.arrow_udf(score, kind)("text", "training").alias("s"),
+        F.arrow_udf(released(score), kind)(F.struct("text", "training")).alias("s"),
     )
     rows = stored(rows.select("row", "doc_id", "training", "bytes", "s.*"), "scored")
     others = rows.select("row", F.inline("others")).join(prices, "hash").groupBy("row").agg(

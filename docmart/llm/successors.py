@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from docmart.llm.words import WordBlock, mix, word_blocks
+from docmart.llm.words import WordBlock, mix, released, word_blocks
 
 CELL_BITS, CHECK_BITS, WORD_BITS = 19, 15, 30  # a key: cell and check of the context, then the successor
 CELLS = 1 << CELL_BITS
@@ -64,11 +64,11 @@ def strongest(key: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 class Successors:
-    """A table of contexts for one length."""
+    """A table of contexts for one length. Tables that are only asked keep their counts in half the space."""
 
-    def __init__(self):
+    def __init__(self, kind: type = np.int64):
         self.key = np.zeros(CELLS, np.uint64)
-        self.hits, self.total = np.zeros(CELLS, np.int64), np.zeros(CELLS, np.int64)
+        self.hits, self.total = np.zeros(CELLS, kind), np.zeros(CELLS, kind)
 
     def add(self, key: np.ndarray) -> None:
         """Count more keys. A context or successor seen more often than a cell's own takes its place."""
@@ -103,8 +103,9 @@ def count_successors(texts: DataFrame) -> list[Successors]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tables, waiting, size = [Successors(), Successors()], [], 0
 
-        def add() -> None:
-            for table, parts in zip(tables, zip(*waiting)):
+        @released
+        def add(found: list) -> None:
+            for table, parts in zip(tables, zip(*found)):
                 table.add(np.concatenate(parts))
 
         for batch in batches:
@@ -113,10 +114,10 @@ def count_successors(texts: DataFrame) -> list[Successors]:
                 waiting.append(keys(h, end_at))
                 size += len(h)
                 if size >= CHUNK:
-                    add()
+                    add(waiting)
                     waiting, size = [], 0
         if waiting:
-            add()
+            add(waiting)
         for words, table in enumerate(tables):
             used = np.flatnonzero(table.hits)
             for at in range(0, len(used), 100_000):
@@ -129,7 +130,7 @@ def count_successors(texts: DataFrame) -> list[Successors]:
     best = F.max(F.struct("hits", "key")).alias("best")
     found = found.groupBy("cell", F.shiftrightunsigned("key", WORD_BITS).alias("context")).agg(best, F.sum("total").alias("total"))
     found = found.groupBy("cell").agg(F.max(F.struct("best.hits", "best.key", "total")).alias("s")).select("cell", "s.*").toArrow()
-    cell, tables = found["cell"].to_numpy(), [Successors(), Successors()]
+    cell, tables = found["cell"].to_numpy(), [Successors(np.float32), Successors(np.float32)]
     for words, table in enumerate(tables):
         own = cell % 2 == words
         table.key[cell[own] // 2] = found["key"].to_numpy()[own].view(np.uint64)
