@@ -36,6 +36,7 @@ DISCOUNT = 0.5
 ORDERS, CELLS = 4, 1 << 17
 STEPS = 5  # passes over all examples to fit a mixer
 SCORED_BYTES = 1 << 18  # text scored at a time; every byte of it takes some eighty bytes of arrays
+SPELLED_BYTES = 1 << 15  # of words spelled at a time; every byte takes about a thousand
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 GAP = r"[\x20\x09-\x0D]+"
 
@@ -404,7 +405,7 @@ def score_texts(spark: SparkSession, docs: DataFrame, scratch: str) -> DataFrame
     def inside(words: pa.Array, times: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Hash of each word and its log10 share of its slot."""
         hashes, share, first = [np.zeros(0, np.uint64)], [np.zeros(0)], 0
-        for block in word_blocks(words, block_bytes=1 << 17):
+        for block in word_blocks(words, block_bytes=SPELLED_BYTES):
             slot, n = vocabulary.slots(block)[0], times[first : first + len(block.start)]
             first += len(n)
             whole = np.maximum(total[slot], 1)
@@ -419,11 +420,11 @@ def score_texts(spark: SparkSession, docs: DataFrame, scratch: str) -> DataFrame
             share.append(known)
         return np.concatenate(hashes), np.concatenate(share)
 
-    def priced(words: pa.Array, times: pa.Array) -> pa.Array:
-        h, share = inside(words, times.to_numpy(zero_copy_only=False))
+    def priced(rows: pa.StructArray) -> pa.Array:
+        h, share = inside(rows.field("word"), rows.field("times").to_numpy(zero_copy_only=False))
         return pa.StructArray.from_arrays([pa.array(h.view(np.int64)), pa.array(share)], ["hash", "share"])
 
-    prices = counted.select(F.arrow_udf(priced, "hash long, share double")("word", "times").alias("p"), "times").select("p.*", "times")
+    prices = counted.select(F.arrow_udf(released(priced), "hash long, share double")(F.struct("word", "times")).alias("p"), "times").select("p.*", "times")
     order = np.argsort(held_hashes)
     hashes, held_times = held_hashes[order], times[order]
     held_share = inside(held["word"].combine_chunks(), times)[1][order] if len(held) else np.zeros(0)

@@ -21,7 +21,7 @@ from docmart.llm.words import WordBlock, mix, released, word_blocks
 
 CELL_BITS, CHECK_BITS, WORD_BITS = 19, 15, 30  # a key: cell and check of the context, then the successor
 CELLS = 1 << CELL_BITS
-CHUNK = 1 << 20  # tokens counted at a time
+CHUNK = 1 << 19  # tokens counted at a time
 END = np.uint64(0x9DDFEA08EB382D69)  # stands for the end of a text, and for what is before its first word
 TRUST = 20  # classes of a context's counts
 OTHERS = TRUST + 2  # no other guess, the same guess by class, a different one
