@@ -299,3 +299,27 @@ def test_invalid_ticket_batch_stops_the_run_after_sessions_and_events(spark, sf0
         assert wh.versions(STORE_LAYER, spec.name) == []
         assert wh.versions(LANDING_LAYER, spec.inbox) == []
     assert [list(r["reasons"]) for r in outcomes[TICKETS.name].violations.collect()] == [["null created_at"]]
+
+
+def test_a_series_of_runs_writes_each_row_once_and_the_table_once(spark):
+    from docmart.plans.load import publish_runs, replay_runs_by_version, stage_runs
+
+    # Made-up sessions: run 2 replaces s1 and moves it to another user, run 3 brings s5 twice.
+    stored = [(f"s{i}", f"u{i}", T(2025, 1, i), None, [], None, []) for i in range(1, 5)]
+    runs = [(1, 1, "s4", "u4"), (2, 2, "s1", "u9"), (3, 3, "s5", "u1"), (4, 3, "s5", "u2"), (5, 4, "s1", None)]
+    docs = spark.createDataFrame([(n, run, T(2025, 2, 1), key, user, T(2024, 6, run), T(2024, 6, run, 1), None, None, []) for n, run, key, user in runs],
+                                 "seq long, batch_id int, arrived_at timestamp_ntz, session_id string, user_id string, start_time timestamp_ntz, "
+                                 "end_time timestamp_ntz, pages_visited array<string>, device string, actions array<string>")
+    root = tempfile.mkdtemp(prefix="wh-")
+    wh = Warehouse(spark, root)
+    wh.define(store_table(SESSIONS))
+    wh.publish(STORE_LAYER, SESSIONS.name, sessions_frame(spark, stored))
+    owner = {r[0]: r[1] for r in stored}
+    for run, rows, version in publish_runs(wh, SESSIONS, stage_runs(SESSIONS, docs, f"{root}/staged"), [1, 2, 3, 4]):
+        owner |= {key: user for n, r, key, user in reversed(runs) if r == run}
+        table = wh.read(STORE_LAYER, SESSIONS.name)
+        assert {r.session_id: r.user_id for r in table.collect()} == owner and table.count() == rows == len(owner)
+        assert {r.session_id: r.user_id for r in spark.table(f"{STORE_LAYER}.{SESSIONS.name}").collect()} == owner
+        assert spark.read.parquet(version).count() == (1 if run < 4 else len(owner))
+        assert len(wh.superseded(STORE_LAYER, SESSIONS.name)) == (0 if run < 4 else 4)
+    assert [o.table_rows for o in replay_runs_by_version(wh, SESSIONS, docs, f"{root}/again")] == [5, 5, 5, 5]
