@@ -303,6 +303,7 @@ def test_invalid_ticket_batch_stops_the_run_after_sessions_and_events(spark, sf0
 
 def test_a_series_of_runs_writes_each_row_once_and_the_table_once(spark):
     from docmart.plans.load import publish_runs, replay_runs_by_version, stage_runs
+    from docmart.plans.marts import FOLLOWED_USERS, build_user_activity_mart
 
     # Made-up sessions: run 2 replaces s1 and moves it to another user, run 3 brings s5 twice.
     stored = [(f"s{i}", f"u{i}", T(2025, 1, i), None, [], None, []) for i in range(1, 5)]
@@ -314,12 +315,17 @@ def test_a_series_of_runs_writes_each_row_once_and_the_table_once(spark):
     wh = Warehouse(spark, root)
     wh.define(store_table(SESSIONS))
     wh.publish(STORE_LAYER, SESSIONS.name, sessions_frame(spark, stored))
-    owner = {r[0]: r[1] for r in stored}
-    for run, rows, version in publish_runs(wh, SESSIONS, stage_runs(SESSIONS, docs, f"{root}/staged"), [1, 2, 3, 4]):
+    build_user_activity_mart(wh)
+    owner, effects = {r[0]: r[1] for r in stored}, []
+    for run, rows, version in publish_runs(wh, SESSIONS, stage_runs(SESSIONS, docs, f"{root}/staged"), [1, 2, 3, 4],
+                                           before_series=lambda lifetimes: effects.append(FOLLOWED_USERS.rows_after_runs(lifetimes).cache())):
         owner |= {key: user for n, r, key, user in reversed(runs) if r == run}
         table = wh.read(STORE_LAYER, SESSIONS.name)
         assert {r.session_id: r.user_id for r in table.collect()} == owner and table.count() == rows == len(owner)
         assert {r.session_id: r.user_id for r in spark.table(f"{STORE_LAYER}.{SESSIONS.name}").collect()} == owner
         assert spark.read.parquet(version).count() == (1 if run < 4 else len(owner))
         assert len(wh.superseded(STORE_LAYER, SESSIONS.name)) == (0 if run < 4 else 4)
+        FOLLOWED_USERS.refresh(wh, effects[0].where(f"_run = {run}").drop("_run"))
+        mart, want = wh.read("dm", "user_activity_mart"), user_activity(table)
+        assert mart.exceptAll(want).count() == 0 == want.exceptAll(mart).count()
     assert [o.table_rows for o in replay_runs_by_version(wh, SESSIONS, docs, f"{root}/again")] == [5, 5, 5, 5]
