@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from docmart.llm import stages
+from docmart.llm.near import small_batches
 from docmart.session import run_dir
 from docmart.sources.tables import read_table
 
@@ -25,6 +26,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the documents of the folder; each result is stored before the next begins."""
     out, docs = run_dir(spark, "corpus"), read_table(spark, sf_dir, "documents")
     for number, (_, stage) in enumerate(STAGES):
-        stage(spark, docs, sf_dir).write.parquet(f"{out}/{number}")
+        kept = stage(spark, docs, sf_dir)
+        with small_batches(spark):
+            kept.write.parquet(f"{out}/{number}")
         docs = spark.read.parquet(f"{out}/{number}")
     return docs

@@ -55,5 +55,6 @@ def pack_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
     """Cut the documents into token pieces and place each in a training sequence, ids included."""
     run = run_dir(spark, "packed")
     cut = packing.pieces(default_tokenizer(), SEQUENCE_TOKENS, with_ids=True)
-    docs.select("doc_id", F.inline(cut)).write.parquet(run)
+    with near.small_batches(spark):
+        docs.select("doc_id", F.inline(cut)).write.parquet(run)
     return packing.pack(spark.read.parquet(run), SEQUENCE_TOKENS)
